@@ -145,3 +145,182 @@ def describe_measures(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE) ->
 def describe_measures_approx(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE) -> DataFrame:
     """The same statistics with sketch-based quartiles."""
     return analytics.describe(_month_measures(spark, store_dir, as_of), exact=False)
+
+
+# -------------------------------------------------------------- landing zone
+
+def _listing(spark: SparkSession, store_dir: str) -> DataFrame:
+    return Store(spark, store_dir).table(st.LANDING_FILES)
+
+
+def _checked(spark: SparkSession, store_dir: str, feed: str) -> DataFrame:
+    from gasket.operators.validate import checked
+    from gasket.sources.landing import feed_files
+    return checked(feed_files(_listing(spark, store_dir), [feed]), feed)
+
+
+def landing_json_scan(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The current feed files with their feed, file name and a corrupt flag."""
+    from gasket.sources.landing import scan_landing
+    return scan_landing(_listing(spark, store_dir))
+
+
+def validate_submissions(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Every feed file checked against the form rules: valid and reason."""
+    from gasket.operators.validate import validate
+    return validate(_listing(spark, store_dir))
+
+
+def order_lines_explode(spark: SparkSession, store_dir: str) -> DataFrame:
+    from gasket.operators.loads import order_lines
+    return order_lines(_checked(spark, store_dir, "Orders")).select("object_key", "serialno", "price_text", "price")
+
+
+def customer_resolve(spark: SparkSession, store_dir: str) -> DataFrame:
+    from gasket.operators.resolve import resolve_customers
+    s = Store(spark, store_dir)
+    files = _checked(spark, store_dir, "Customer").where(~F.col("corrupt"))
+    out = resolve_customers(files, s.table(st.AREAS), s.table(st.SALESPEOPLE))
+    return out.select("object_key", "areaid", "salespersonid",
+                      (F.col("areaid").isNull() | F.col("salespersonid").isNull()).alias("rejected"))
+
+
+def order_resolve(spark: SparkSession, store_dir: str) -> DataFrame:
+    from gasket.operators.resolve import resolve_orders
+    s = Store(spark, store_dir)
+    files = _checked(spark, store_dir, "Orders").where(~F.col("corrupt"))
+    out = resolve_orders(files, s.table(st.BRANCHES), s.table(st.ACCOUNTS), s.table(st.PAYMENT_METHODS))
+    resolved = F.col("branchid").isNotNull() & F.col("customerid").isNotNull() & F.col("paymentid").isNotNull()
+    return out.select("object_key", "branchid", "customerid", "paymentid", resolved.alias("resolved"))
+
+
+def logistics_resolve(spark: SparkSession, store_dir: str) -> DataFrame:
+    from gasket.operators.resolve import resolve_logistics
+    s = Store(spark, store_dir)
+    files = _checked(spark, store_dir, "Logistics").where(~F.col("corrupt"))
+    return resolve_logistics(files, s.table(st.DRIVERS)).select(
+        "object_key", "logisticsid", "driverid", "deliverydate", "pickupdate")
+
+
+def customer_load(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The next customer table after loading the customer feed."""
+    from gasket.operators.loads import load_customers
+    s = Store(spark, store_dir)
+    nxt, _, _ = load_customers(s.table(st.ACCOUNTS), _checked(spark, store_dir, "Customer"),
+                               s.table(st.AREAS), s.table(st.SALESPEOPLE))
+    return nxt
+
+
+def document_load(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Document numbers first seen in the order feed, with their type."""
+    from gasket.operators.loads import load_documents
+    return load_documents(Store(spark, store_dir).table(st.ORDERS), _checked(spark, store_dir, "Orders"))
+
+
+def _order_load(spark: SparkSession, store_dir: str):
+    from gasket.operators.loads import load_orders
+    s = Store(spark, store_dir)
+    batch = _checked(spark, store_dir, "Orders")
+    nxt, new, outcomes = load_orders(s.table(st.ORDERS), batch, s.table(st.BRANCHES), s.table(st.ACCOUNTS),
+                                     s.table(st.PAYMENT_METHODS), s.table(st.CYLINDERS))
+    return batch, nxt, new, outcomes
+
+
+def order_load(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The new orders of the order feed with their order and logistics ids."""
+    from gasket.operators.loads import ORDER_COLUMNS
+    _, _, new, _ = _order_load(spark, store_dir)
+    return new.select(*ORDER_COLUMNS)
+
+
+def order_children_load(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Order lines of the orders that the order feed adds."""
+    from gasket.operators.loads import load_children
+    batch, _, new, _ = _order_load(spark, store_dir)
+    lines, _ = load_children(new, batch)
+    return lines
+
+
+def logistics_update(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The next deliveries table after applying the logistics feed."""
+    from gasket.operators.loads import update_logistics
+    s = Store(spark, store_dir)
+    nxt, _ = update_logistics(s.table(st.DELIVERIES), _checked(spark, store_dir, "Logistics"), s.table(st.DRIVERS))
+    return nxt
+
+
+# ---------------------------------------------------------------- complaints
+
+def complaint_normalize(spark: SparkSession, store_dir: str) -> DataFrame:
+    from gasket.operators.complaints import normalize_complaints
+    rows = normalize_complaints(_checked(spark, store_dir, "CustomerComplaint"))
+    return rows.where(F.col("reject_reason").isNull()).select(
+        "source_file", "SerialNo", "CustomerName", "Date", "Time", "CustomerContactNumber",
+        "ChiefComplaints", "PictureS3Path", "CustomerReviews")
+
+
+def resolution_normalize(spark: SparkSession, store_dir: str) -> DataFrame:
+    from gasket.operators.complaints import normalize_resolutions
+    parsed = _checked(spark, store_dir, "CustomerResolution").where(~F.col("corrupt"))
+    return normalize_resolutions(parsed).select("source_file", "SerialNo", "ComplaintID", "IsReplaced",
+                                                "MaintenanceComments")
+
+
+def _complaints_loaded(spark: SparkSession, store_dir: str):
+    from gasket.operators import complaints as cp
+    batch = cp.normalize_complaints(_checked(spark, store_dir, "CustomerComplaint"))
+    return cp.load_complaints(cp.empty_table(spark), batch)
+
+
+def complaint_load(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Complaints of the complaint feed, numbered per cylinder from an empty table."""
+    nxt, _ = _complaints_loaded(spark, store_dir)
+    return nxt.select("SerialNo", "ComplaintID", "source_file", "CustomerName", "Date", "Time",
+                      "ChiefComplaints", "CustomerReviews")
+
+
+def _complaint_items(spark: SparkSession, store_dir: str):
+    from gasket.operators import complaints as cp
+    loaded, _ = _complaints_loaded(spark, store_dir)
+    res = cp.normalize_resolutions(_checked(spark, store_dir, "CustomerResolution"))
+    return cp.apply_resolutions(loaded, res)
+
+
+def resolution_upsert(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Per key of either side: the applied resolution and whether it made a stub."""
+    _, changes = _complaint_items(spark, store_dir)
+    return changes
+
+
+def complaint_table(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The complaint table built from an empty start: complaints, then resolutions."""
+    from gasket.operators.complaints import ITEM_COLUMNS
+    items, _ = _complaint_items(spark, store_dir)
+    return items.select(*ITEM_COLUMNS)
+
+
+def complaint_scan(spark: SparkSession, store_dir: str) -> DataFrame:
+    from gasket.operators.complaints import scan
+    return scan(complaint_table(spark, store_dir))
+
+
+def complaint_find(spark: SparkSession, store_dir: str, serial: str = "KX00-0000000",
+                   complaint_id: int = 2) -> DataFrame:
+    from gasket.operators.complaints import find
+    return find(complaint_table(spark, store_dir), serial, complaint_id)
+
+
+def complaint_query_item(spark: SparkSession, store_dir: str, serial: str = "KX00-0000000",
+                         attributes: tuple = ("Date", "MaintenanceComments")) -> DataFrame:
+    from gasket.operators.complaints import query_item
+    return query_item(complaint_table(spark, store_dir), serial, list(attributes))
+
+
+def complaint_tags_explode(spark: SparkSession, store_dir: str) -> DataFrame:
+    from gasket.operators.complaints import tags
+    return tags(complaint_table(spark, store_dir))
+
+
+def complaint_tag_counts(spark: SparkSession, store_dir: str) -> DataFrame:
+    from gasket.operators.complaints import tag_counts
+    return tag_counts(complaint_table(spark, store_dir))
