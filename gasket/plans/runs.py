@@ -324,3 +324,178 @@ def complaint_tags_explode(spark: SparkSession, store_dir: str) -> DataFrame:
 def complaint_tag_counts(spark: SparkSession, store_dir: str) -> DataFrame:
     from gasket.operators.complaints import tag_counts
     return tag_counts(complaint_table(spark, store_dir))
+
+
+# ------------------------------------------------------------ jobs and files
+
+def job_gold_export(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE, out_root: str | None = None) -> DataFrame:
+    """Write last month's three gold CSV extracts; one row per extract written."""
+    from gasket.plans import jobs
+    from gasket.session import scratch_dir
+    root = out_root or scratch_dir(spark, "exports")
+    return jobs.export_gold(spark, jobs.store_facts(Store(spark, store_dir), as_of), root, as_of)
+
+
+def job_work_export(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE, out_root: str | None = None) -> DataFrame:
+    """Write last month's two work Parquet extracts; one row per extract written."""
+    from gasket.plans import jobs
+    from gasket.session import scratch_dir
+    root = out_root or scratch_dir(spark, "exports")
+    return jobs.export_work(spark, Store(spark, store_dir), root, as_of)
+
+
+def gold_csv_read(spark: SparkSession, store_dir: str, fact: str = "SALES", month: str = "december",
+                  year: int = 2025) -> DataFrame:
+    """Publish the gold extracts of ``CLOSE_DATE`` and load one back by name."""
+    from gasket.session import scratch_dir
+    from gasket.sources.extracts import read_gold
+    root = scratch_dir(spark, "exports")
+    job_gold_export(spark, store_dir, CLOSE_DATE, root)
+    return read_gold(spark, root, fact, month, year)
+
+
+def work_parquet_read(spark: SparkSession, store_dir: str, table: str = "customer_order",
+                      month: str = "DECEMBER", year: int = 2025) -> DataFrame:
+    """Publish the work extracts of ``CLOSE_DATE`` and load one back by name."""
+    from gasket.session import scratch_dir
+    from gasket.sources.extracts import read_work
+    root = scratch_dir(spark, "exports")
+    job_work_export(spark, store_dir, CLOSE_DATE, root)
+    return read_work(spark, root, table, month, year)
+
+
+def export_manifest(spark: SparkSession, store_dir: str,
+                    runs_on: tuple = (dt.date(2025, 12, 15), CLOSE_DATE)) -> DataFrame:
+    """Run both monthly exports for each date in ``runs_on``, then list what is published."""
+    from gasket.session import scratch_dir
+    from gasket.sources.extracts import manifest
+    root = scratch_dir(spark, "exports")
+    for day in runs_on:
+        job_gold_export(spark, store_dir, day, root)
+        job_work_export(spark, store_dir, day, root)
+    return manifest(spark, root)
+
+
+def json_export(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE) -> DataFrame:
+    """Last month's sales extract rows as JSON text, written to a folder and returned."""
+    from gasket.session import scratch_dir
+    from gasket.sources.jsonout import to_json_rows
+    path = scratch_dir(spark, "json")
+    encoded = to_json_rows(gold_sales_month(spark, store_dir, as_of))
+    encoded.write.mode("overwrite").text(path)
+    return spark.read.text(path).select(F.col("value").alias("json"))
+
+
+def job_warehouse_build(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE,
+                        warehouse_dir: str | None = None) -> DataFrame:
+    """Refresh the dimensions and publish the facts; one row per table."""
+    from gasket.plans import jobs
+    from gasket.session import scratch_dir
+    root = warehouse_dir or scratch_dir(spark, "warehouse")
+    return jobs.build_warehouse(spark, Store(spark, store_dir), root, as_of)
+
+
+def warehouse_census(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE) -> DataFrame:
+    """Build the warehouse, register its tables and report their columns and sizes."""
+    from gasket.plans import catalog, jobs
+    from gasket.session import scratch_dir
+    root = scratch_dir(spark, "warehouse")
+    jobs.build_warehouse(spark, Store(spark, store_dir), root, as_of)
+    catalog.register(jobs.warehouse_tables(spark, root))
+    return catalog.census(spark)
+
+
+# Revenue per product type and category over the sales fact: the question
+# analysts ask the query service most.
+SAMPLE_SQL = """
+select p.producttype, p.productcategory, count(*) as factrows, sum(s.quantity) as quantity,
+       sum(s.revenue) as revenue
+from salesfacttable s join productdimension p on s.productid = p.productid
+group by p.producttype, p.productcategory
+order by revenue desc, p.producttype
+"""
+
+
+def star_schema(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE) -> dict[str, DataFrame]:
+    """The star schema computed lazily from the store (no warehouse folder needed)."""
+    from gasket.plans import jobs
+    s = Store(spark, store_dir)
+    facts = jobs.store_facts(s, as_of)
+    return {
+        "customerdimension": dim_customer(spark, store_dir), "branchdimension": dim_branch(spark, store_dir),
+        "productdimension": dim_product(spark, store_dir), "areadimension": dim_area(spark, store_dir),
+        "cylindertypedimension": dim_cylindertype(spark, store_dir),
+        "paymentdimension": dim_payment(spark, store_dir), "driverdimension": dim_driver(spark, store_dir),
+        "salesfacttable": facts["sales"], "inventoryfacttable": facts["inventory"],
+        "logisticsfacttable": facts["logistics"],
+    }
+
+
+def sql_query(spark: SparkSession, store_dir: str, text: str = SAMPLE_SQL) -> DataFrame:
+    """Run read-only SQL over the star schema views of the store."""
+    from gasket.plans import catalog
+    catalog.register(star_schema(spark, store_dir))
+    return catalog.query(spark, text)
+
+
+def job_complaint_load(spark: SparkSession, store_dir: str, table_root: str | None = None) -> DataFrame:
+    """Load the complaint and resolution feeds into a complaint table and return it."""
+    from gasket.operators.complaints import ITEM_COLUMNS
+    from gasket.plans import jobs
+    from gasket.session import scratch_dir
+    root = table_root or scratch_dir(spark, "complaints")
+    return jobs.load_complaint_feeds(spark, _listing(spark, store_dir), root).select(*ITEM_COLUMNS)
+
+
+def job_operational_load(spark: SparkSession, store_dir: str, out_root: str | None = None) -> DataFrame:
+    """Load the customer, order and logistics feeds into next versions of the store."""
+    from gasket.plans import jobs
+    from gasket.session import scratch_dir
+    root = out_root or scratch_dir(spark, "store")
+    return jobs.load_operational(spark, Store(spark, store_dir), _listing(spark, store_dir), root)
+
+
+# -------------------------------------------------------------- price model
+
+def price_training_set(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE) -> DataFrame:
+    from gasket.operators.model import training_set
+    return training_set(work_customer_order(spark, store_dir, as_of))
+
+
+def price_one_hot(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE) -> DataFrame:
+    from gasket.operators.model import encode
+    return encode(price_training_set(spark, store_dir, as_of))
+
+
+def price_split(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE) -> DataFrame:
+    from gasket.operators.model import split
+    return split(price_training_set(spark, store_dir, as_of)).select("orderid", "serialno", "side")
+
+
+def _forest(spark: SparkSession, store_dir: str, as_of):
+    from gasket.operators.model import encode, fit, split
+    from gasket.session import reliable_checkpoint
+    rows = reliable_checkpoint(split(encode(price_training_set(spark, store_dir, as_of))))
+    train = rows.where(F.col("side") == "train")
+    return fit(train), rows
+
+
+def price_forest_fit(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE) -> DataFrame:
+    """Fit the forest on the training side; one row describing it."""
+    from gasket.operators.model import describe_forest
+    model, rows = _forest(spark, store_dir, as_of)
+    return describe_forest(spark, model, rows.where(F.col("side") == "train").count())
+
+
+def price_forest_predict(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE) -> DataFrame:
+    """Predicted beside true price for each held-out row."""
+    from gasket.operators.model import predict
+    model, rows = _forest(spark, store_dir, as_of)
+    return predict(model, rows.where(F.col("side") == "test"))
+
+
+def price_forest_score(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE) -> DataFrame:
+    """Held-out row count and R²."""
+    from gasket.operators.model import predict, score
+    model, rows = _forest(spark, store_dir, as_of)
+    return score(predict(model, rows.where(F.col("side") == "test")))
