@@ -193,13 +193,21 @@ def export_gold(spark: SparkSession, facts: dict[str, DataFrame], root: str,
     return _summary(spark, rows, "fact string, file_name string, row_count bigint")
 
 
-def store_facts(store: Store, as_of: dt.date | str | None) -> dict[str, DataFrame]:
-    """The three facts computed straight from the operational store."""
+def store_facts(store: Store, as_of: dt.date | str | None, month_only: bool = False) -> dict[str, DataFrame]:
+    """The three facts computed straight from the operational store.
+
+    With ``month_only`` the sales and logistics facts cover only the orders
+    of the month before ``as_of`` (a range filter pushed to the order scan),
+    which is all a monthly export needs.
+    """
+    orders = store.table(st.ORDERS)
+    if month_only:
+        orders = exports.in_previous_month(orders, "orderdate", as_of)
     return {
-        "sales": warehouse.fact_sales(store.table(st.ORDERS), store.table(st.BRANCHES),
+        "sales": warehouse.fact_sales(orders, store.table(st.BRANCHES),
                                       store.table(st.ORDER_LINES), store.table(st.CYLINDERS)),
         "inventory": warehouse.fact_inventory(store.table(st.CYLINDERS), as_of),
-        "logistics": warehouse.fact_logistics(store.table(st.ORDERS), store.table(st.ORDER_LINES),
+        "logistics": warehouse.fact_logistics(orders, store.table(st.ORDER_LINES),
                                               store.table(st.CYLINDERS), store.table(st.DELIVERIES),
                                               store.table(st.BRANCHES)),
     }

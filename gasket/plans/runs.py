@@ -83,8 +83,17 @@ def cylinder_status(spark: SparkSession, store_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ extracts
 
+def _month_orders(spark: SparkSession, store_dir: str, as_of) -> DataFrame:
+    """Orders of the month before ``as_of``: a date range pushed to the Parquet scan."""
+    return exports.in_previous_month(Store(spark, store_dir).table(st.ORDERS), "orderdate", as_of)
+
+
 def gold_sales_month(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE) -> DataFrame:
-    return exports.fact_month(fact_sales(spark, store_dir), as_of)
+    """Last month's sales facts, computed from last month's orders only."""
+    s = Store(spark, store_dir)
+    fact = warehouse.fact_sales(_month_orders(spark, store_dir, as_of), s.table(st.BRANCHES),
+                                s.table(st.ORDER_LINES), s.table(st.CYLINDERS))
+    return exports.fact_month(fact, as_of)
 
 
 def gold_inventory_month(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE) -> DataFrame:
@@ -94,7 +103,11 @@ def gold_inventory_month(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE)
 
 
 def gold_logistics_month(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE) -> DataFrame:
-    return exports.fact_month(fact_logistics(spark, store_dir), as_of)
+    """Last month's logistics facts, computed from last month's orders only."""
+    s = Store(spark, store_dir)
+    fact = warehouse.fact_logistics(_month_orders(spark, store_dir, as_of), s.table(st.ORDER_LINES),
+                                    s.table(st.CYLINDERS), s.table(st.DELIVERIES), s.table(st.BRANCHES))
+    return exports.fact_month(fact, as_of)
 
 
 def work_customer_order(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE) -> DataFrame:
@@ -333,7 +346,7 @@ def job_gold_export(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE, out_r
     from gasket.plans import jobs
     from gasket.session import scratch_dir
     root = out_root or scratch_dir(spark, "exports")
-    return jobs.export_gold(spark, jobs.store_facts(Store(spark, store_dir), as_of), root, as_of)
+    return jobs.export_gold(spark, jobs.store_facts(Store(spark, store_dir), as_of, month_only=True), root, as_of)
 
 
 def job_work_export(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE, out_root: str | None = None) -> DataFrame:

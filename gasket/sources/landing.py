@@ -132,12 +132,16 @@ def read_landing_dir(spark: SparkSession, root: str, feeds: list[str] | None = N
     """A listing of the feed files found under a landing folder.
 
     Each file is read whole as one text value; only files lying directly in a
-    feed folder are read.  ``object_key`` is the path relative to ``root``.
+    feed folder are read, and a feed without a folder contributes nothing.
+    ``object_key`` is the path relative to ``root``.
     """
+    from gasket.sources.tables import path_exists
     root = root.rstrip("/")
     frames = []
     for feed in feeds or list(FEEDS):
         folder = f"{root}/{FEEDS[feed]}"
+        if not path_exists(spark, folder):
+            continue
         df = (spark.read.option("wholetext", True).option("pathGlobFilter", "*.json")
               .text(folder)
               .select(F.col("_metadata.file_path").alias("path"),
@@ -145,6 +149,8 @@ def read_landing_dir(spark: SparkSession, root: str, feeds: list[str] | None = N
                       F.col("value").alias("body")))
         frames.append(df.select(object_key_from_path(F.col("path"), FEEDS[feed]),
                                 "last_modified", "body"))
+    if not frames:
+        return spark.createDataFrame([], LISTING_SCHEMA)
     out = frames[0]
     for df in frames[1:]:
         out = out.unionByName(df)
