@@ -73,3 +73,31 @@ def describe(frames: list[tuple[DataFrame, list[str]]], exact: bool = True,
                 q[0].cast("double").alias("q25"), q[1].cast("double").alias("q50"),
                 q[2].cast("double").alias("q75"), F.col(f"{m}__max").alias("max")))
     return reduce(lambda a, b: a.unionByName(b), rows)
+
+
+def branch_monthly_sales(sales: DataFrame, branches: DataFrame) -> DataFrame:
+    """Lines and revenue per branch and month (``yyyyMM``), from the sales fact."""
+    br = bounded(branches.select("branchid", "branchname"))
+    monthly = (sales.groupBy((F.col("dateid") / 100).cast("int").alias("month"), "branchid")
+               .agg(F.sum("quantity").alias("quantity"), F.sum("revenue").cast("decimal(22,2)").alias("revenue")))
+    return (monthly.join(br, "branchid", "left")
+            .select("month", "branchid", "branchname", "quantity", "revenue")
+            .orderBy("month", "branchid"))
+
+
+def driver_turnaround(deliveries: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Per driver and delivery month: deliveries, returns, still out, and mean days out.
+
+    Days out run from delivery to pickup for returned cylinders; a pickup
+    dated before its delivery counts with its negative days, as recorded.
+    """
+    drv = bounded(drivers.select("driverid", "drivername"))
+    trips = deliveries.where(F.col("driverid").isNotNull() & F.col("deliverydate").isNotNull())
+    back = F.col("pickupdate").isNotNull()
+    monthly = (trips.groupBy((F.year("deliverydate") * 100 + F.month("deliverydate")).alias("month"), "driverid")
+               .agg(F.count(F.lit(1)).alias("delivered"), F.count_if(back).alias("returned"),
+                    F.count_if(~back).alias("still_out"),
+                    F.avg(F.when(back, F.datediff("pickupdate", "deliverydate"))).cast("double").alias("avg_days_out")))
+    return (monthly.join(drv, "driverid", "left")
+            .select("month", "driverid", "drivername", "delivered", "returned", "still_out", "avg_days_out")
+            .orderBy("month", "driverid"))

@@ -169,3 +169,26 @@ def tag_counts(items: DataFrame) -> DataFrame:
 def scan(items: DataFrame) -> DataFrame:
     """Every item, resolved or not, with the fixed eleven columns."""
     return items.select(*ITEM_COLUMNS)
+
+
+def complaint_rate_by_product(items: DataFrame, cylinders: DataFrame, products: DataFrame) -> DataFrame:
+    """Complaints per product against the fleet size, worst first.
+
+    Items join cylinders on the exact serial number (stubs and unknown
+    serials count nowhere); ``per_thousand`` is complaints per thousand
+    cylinders of the product.
+    """
+    from gasket.operators.lookup import bounded
+    complaints = (items.where(F.col("CustomerName").isNotNull() | F.col("Date").isNotNull())
+                  .select(F.col("SerialNo").alias("serialno"))
+                  .join(cylinders.select("serialno", "productid"), "serialno")
+                  .groupBy("productid")
+                  .agg(F.count(F.lit(1)).alias("complaints"),
+                       F.count_distinct("serialno").alias("complained_cylinders")))
+    fleet = cylinders.groupBy("productid").agg(F.count(F.lit(1)).alias("fleet"))
+    prod = bounded(products.select("productid", "producttype"))
+    out = (fleet.join(complaints, "productid", "left").join(prod, "productid", "left")
+           .select("productid", "producttype", F.coalesce("complaints", F.lit(0)).alias("complaints"),
+                   F.coalesce("complained_cylinders", F.lit(0)).alias("complained_cylinders"), "fleet"))
+    out = out.withColumn("per_thousand", (F.col("complaints") * 1000.0 / F.col("fleet")).cast("double"))
+    return out.orderBy(F.col("per_thousand").desc(), F.col("productid"))

@@ -512,3 +512,23 @@ def price_forest_score(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE) ->
     from gasket.operators.model import predict, score
     model, rows = _forest(spark, store_dir, as_of)
     return score(predict(model, rows.where(F.col("side") == "test")))
+
+
+# ---------------------------------------------------------- further reports
+
+def branch_monthly_sales(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Lines and revenue per branch and month over all history."""
+    return analytics.branch_monthly_sales(fact_sales(spark, store_dir), Store(spark, store_dir).table(st.BRANCHES))
+
+
+def driver_turnaround(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Deliveries, returns, cylinders still out and mean days out per driver and month."""
+    s = Store(spark, store_dir)
+    return analytics.driver_turnaround(s.table(st.DELIVERIES), s.table(st.DRIVERS))
+
+
+def complaint_rate_by_product(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Complaints per thousand cylinders of each product."""
+    from gasket.operators.complaints import complaint_rate_by_product as rate
+    s = Store(spark, store_dir)
+    return rate(complaint_table(spark, store_dir), s.table(st.CYLINDERS), s.table(st.PRODUCTS))

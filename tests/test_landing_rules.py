@@ -230,3 +230,23 @@ def test_complaint_table_and_lookups(spark, store, files):
             n, s = exp_counts.get(t, (0, set()))
             exp_counts[t] = (n + 1, s | {v["SerialNo"]})
     assert counts == {t: (n, len(s)) for t, (n, s) in exp_counts.items()}
+
+
+def test_complaint_rate_by_product(spark, store, files):
+    _, _, items = brute.complaint_table(files)
+    cyl = {c["serialno"]: c["productid"] for c in brute.table(store, "cylinders")}
+    fleet = {}
+    for c in brute.table(store, "cylinders"):
+        fleet[c["productid"]] = fleet.get(c["productid"], 0) + 1
+    per = {}
+    for v in items.values():
+        if v["CustomerName"] is None and v["Date"] is None:
+            continue
+        p = cyl.get(v["SerialNo"])
+        if p is None:
+            continue
+        n, s = per.get(p, (0, set()))
+        per[p] = (n + 1, s | {v["SerialNo"]})
+    got = {r.productid: (r.complaints, r.complained_cylinders, r.fleet)
+           for r in runs.complaint_rate_by_product(spark, store).collect()}
+    assert got == {p: (per.get(p, (0, set()))[0], len(per.get(p, (0, set()))[1]), n) for p, n in fleet.items()}
