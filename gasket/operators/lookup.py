@@ -18,6 +18,14 @@ def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     large table; a table over the bound is returned unmarked and Spark (with
     AQE) chooses a shuffle join for it.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    small = _CHECKED.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _CHECKED[key] = small
+    return F.broadcast(df) if small else df
+
+
+# Size checks already made in this process, by plan.  Master data changes
+# rarely; a new session or a changed table gives a new key.
+_CHECKED: dict = {}

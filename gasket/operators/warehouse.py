@@ -82,6 +82,16 @@ def dim_date(spark: SparkSession, start: dt.date | str, end: dt.date | str) -> D
 
 # --------------------------------------------------------------------- facts
 
+def exact_money_sum(col: str) -> F.Column:
+    """Exact sum of a two-decimal amount as ``decimal(22,2)``.
+
+    Sums whole cents as a long, which stays inside generated code (a wide
+    decimal buffer does not); under ANSI mode an overflow raises.
+    """
+    cents = F.sum((F.col(col) * 100).cast("long"))
+    return (cents.cast("decimal(22,0)") / 100).cast("decimal(22,2)")
+
+
 def _order_lines(order_lines: DataFrame, orders: DataFrame, cylinders: DataFrame) -> DataFrame:
     """Lines with their order and cylinder; lines missing either drop out."""
     lines = order_lines.select("orderid", "serialno", "price")
@@ -98,7 +108,7 @@ def fact_sales(orders: DataFrame, branches: DataFrame, order_lines: DataFrame,
     lines = _order_lines(order_lines, orders, cylinders).join(br, "branchid")
     return (lines.groupBy(date_key("orderdate").alias("dateid"), "customerid", "branchid", "paymentid",
                           "areaid", "productid", "cylindertypeid")
-            .agg(F.count(F.lit(1)).alias("quantity"), F.sum("price").cast("decimal(22,2)").alias("revenue")))
+            .agg(F.count(F.lit(1)).alias("quantity"), exact_money_sum("price").alias("revenue")))
 
 
 def fact_inventory(cylinders: DataFrame, as_of: dt.date | str | None) -> DataFrame:
