@@ -66,15 +66,27 @@ class VersionedTable:
         return v
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    """Replace (``overwrite``) or add to (``append``) a plain Parquet table."""
-    writer = df.write.mode(mode)
+def write_table(df: DataFrame, path: str | None = None, mode: str = "overwrite",
+                partition_by: list[str] | None = None, fmt: str = "parquet", options: dict | None = None) -> None:
+    """Replace (``overwrite``) or add to (``append``) a table.
+
+    Parquet by default; any Spark data source works, e.g. ``fmt="jdbc"`` with
+    ``url``, ``dbtable`` and ``batchsize`` options for a relational store.
+    """
+    writer = df.write.mode(mode).format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.save(path) if path else writer.save()
 
 
-def read_table(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Read a Parquet table, selecting only ``columns`` when given."""
-    df = spark.read.parquet(path)
+def read_table(spark: SparkSession, path: str | None = None, columns: list[str] | None = None,
+               fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+    """Read a table, selecting only ``columns`` when given.
+
+    For a relational source pass ``fmt="jdbc"`` and options such as ``url``,
+    ``dbtable``, and ``partitionColumn``/``lowerBound``/``upperBound``/
+    ``numPartitions`` so the read is split across tasks.
+    """
+    reader = spark.read.format(fmt).options(**(options or {}))
+    df = reader.load(path) if path else reader.load()
     return df.select(*columns) if columns else df
