@@ -35,35 +35,45 @@ def load_operational(spark: SparkSession, store: Store, listing: DataFrame, out_
     before orders (a skipped order still registers its document), orders,
     their lines and empty deliveries, then the logistics updates, then the
     cylinder statuses from the updated tables.  Every table's next version
-    and every file's outcome are written under ``out_root``.  Returns one
-    row per written table with its row count.
+    and every file's outcome are written under ``out_root``.  Customers,
+    documents, orders and order lines only grow, so their versions add a
+    folder of new rows next to the stored data instead of rewriting it.
+    Returns one row per written table with its row count.
     """
     files = reliable_checkpoint(feed_files(listing, ["Customer", "Orders", "Logistics"]))
     out = out_root.rstrip("/")
     written = []
 
     def publish(name: str, df: DataFrame) -> DataFrame:
+        """Replace a table that changes in place (deliveries, cylinders)."""
         table = VersionedTable(spark, f"{out}/{name}")
         table.write(df)
         result = table.read()
         written.append((name, result.count()))
         return result
 
+    def add(name: str, rows: DataFrame, base: str | None) -> DataFrame:
+        """Append new rows to an append-only table; stored rows are not rewritten."""
+        table = VersionedTable(spark, f"{out}/{name}")
+        table.append(rows, [base] if base else None)
+        result = table.read()
+        written.append((name, result.count()))
+        return result
+
     cust_batch = checked(files, "Customer")
-    customers, _, cust_out = loads.load_customers(store.table(st.ACCOUNTS), cust_batch,
-                                                  store.table(st.AREAS), store.table(st.SALESPEOPLE))
-    customers = publish(st.ACCOUNTS, customers)
+    _, new_customers, cust_out = loads.load_customers(store.table(st.ACCOUNTS), cust_batch,
+                                                      store.table(st.AREAS), store.table(st.SALESPEOPLE))
+    customers = add(st.ACCOUNTS, new_customers, store.path(st.ACCOUNTS))
 
     order_batch = reliable_checkpoint(checked(files, "Orders"))
-    documents = publish("documents", loads.load_documents(store.table(st.ORDERS), order_batch))
-    del documents
-    orders, new_orders, order_out = loads.load_orders(
+    add("documents", loads.load_documents(store.table(st.ORDERS), order_batch), None)
+    _, new_orders, order_out = loads.load_orders(
         store.table(st.ORDERS), order_batch, store.table(st.BRANCHES), customers,
         store.table(st.PAYMENT_METHODS), store.table(st.CYLINDERS))
     new_orders = reliable_checkpoint(new_orders)
-    orders = publish(st.ORDERS, orders)
+    orders = add(st.ORDERS, new_orders.select(*loads.ORDER_COLUMNS), store.path(st.ORDERS))
     lines, trips = loads.load_children(new_orders, order_batch)
-    order_lines = publish(st.ORDER_LINES, store.table(st.ORDER_LINES).unionByName(lines))
+    order_lines = add(st.ORDER_LINES, lines, store.path(st.ORDER_LINES))
 
     deliveries = store.table(st.DELIVERIES).select(*loads.DELIVERY_COLUMNS).unionByName(trips)
     deliveries, trip_out = loads.update_logistics(deliveries, checked(files, "Logistics"), store.table(st.DRIVERS))

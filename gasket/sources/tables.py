@@ -1,10 +1,13 @@
-"""Versioned Parquet tables: write the next version whole, then publish it.
-
-A table lives in a folder of version folders ``v00000001``, ``v00000002``,
-... and a ``commits`` log.  A version becomes visible only when its row is
-appended to the log after its data is fully written, so readers see either
-the previous or the next version, never a partial or empty one.  One writer
-per table is assumed.
+"""Versioned Parquet tables: write the next version, then publish it.
+
+A table lives in a folder of data folders ``v00000001``, ``v00000002``, ...
+and a ``commits`` log.  Each log row names a version and the data folders
+that make it up.  A version becomes visible only when its row is appended to
+the log after its data is fully written, so readers see either the previous
+or the next version, never a partial or empty one.  :meth:`write` replaces
+the contents; :meth:`append` adds a folder of new rows and keeps the earlier
+folders, so an append-only table is never rewritten.  One writer per table
+is assumed.
 """
 
 from __future__ import annotations
@@ -33,38 +36,63 @@ class VersionedTable:
     def _log(self) -> str:
         return f"{self.root}/commits"
 
-    def version(self) -> int:
-        """The latest published version, 0 when nothing is published."""
+    def _latest(self) -> tuple[int, list[str]]:
+        """The latest published version and its data folders; (0, []) when none."""
         if not path_exists(self.spark, self._log()):
-            return 0
+            return 0, []
         try:
-            value = self.spark.read.parquet(self._log()).agg(F.max("version")).first()[0]
+            row = (self.spark.read.parquet(self._log())
+                   .agg(F.max_by("paths", "version").alias("paths"), F.max("version").alias("v")).first())
         except AnalysisException:
-            return 0
-        return int(value or 0)
+            return 0, []
+        return (int(row.v), list(row.paths)) if row.v is not None else (0, [])
+
+    def version(self) -> int:
+        """The latest published version, 0 when nothing is published."""
+        return self._latest()[0]
+
+    def paths(self) -> list[str]:
+        """The data folders of the latest version."""
+        return self._latest()[1]
 
     def path(self, version: int) -> str:
         return f"{self.root}/v{version:08d}"
 
     def read(self) -> DataFrame:
-        v = self.version()
+        v, paths = self._latest()
         if v == 0:
             raise FileNotFoundError(f"no published version under {self.root}")
-        return self.spark.read.parquet(self.path(v))
+        return self.spark.read.parquet(*paths)
 
     def exists(self) -> bool:
         return self.version() > 0
 
+    def _publish(self, v: int, paths: list[str]) -> None:
+        log = self.spark.createDataFrame([(v, paths)], "version int, paths array<string>")
+        log.write.mode("append").parquet(self._log())
+
     def write(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as the next version and publish it; returns the version."""
+        """Write ``df`` as the whole next version and publish it; returns the version."""
         v = self.version() + 1
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(v))
-        self.spark.range(1).select(F.lit(v).alias("version")).write.mode("append").parquet(self._log())
+        self._publish(v, [self.path(v)])
         return v
 
+    def append(self, df: DataFrame, base: list[str] | None = None) -> int:
+        """Publish a version made of the current folders plus a new folder of ``df``.
+
+        ``base`` gives the folders to start from when nothing is published yet
+        (for example the dataset a store already holds).
+        """
+        v, paths = self._latest()
+        paths = paths if v else list(base or [])
+        df.write.mode("overwrite").parquet(self.path(v + 1))
+        self._publish(v + 1, paths + [self.path(v + 1)])
+        return v + 1
+
 
 def write_table(df: DataFrame, path: str | None = None, mode: str = "overwrite",
                 partition_by: list[str] | None = None, fmt: str = "parquet", options: dict | None = None) -> None:

@@ -84,3 +84,45 @@ def test_forest_learns_a_planted_price(spark):
     result = score(predict(model, enc.where(F.col("side") == "test"))).first()
     assert 0.30 * 2400 < result.n_test < 0.36 * 2400
     assert result.r2 > 0.8
+
+
+def test_versioned_table_write_and_append(spark):
+    import tempfile
+    from gasket.sources.tables import VersionedTable
+    root = tempfile.mkdtemp(prefix="gasket-table-")
+    base = f"{root}/base"
+    spark.range(3).write.parquet(base)
+    t = VersionedTable(spark, f"{root}/t")
+    assert not t.exists()
+    t.append(spark.range(3, 5), [base])
+    assert sorted(r.id for r in t.read().collect()) == [0, 1, 2, 3, 4] and t.version() == 1
+    t.append(spark.range(5, 6))
+    assert t.read().count() == 6 and len(t.paths()) == 3
+    t.write(spark.range(10, 12))
+    assert sorted(r.id for r in t.read().collect()) == [10, 11] and t.version() == 3
+
+
+def test_operational_load_tables(spark, small):
+    import tempfile
+    from gasket.plans import runs
+    from gasket.sources.tables import VersionedTable
+    out = tempfile.mkdtemp(prefix="gasket-store-")
+    summary = {r.table: r.row_count for r in runs.job_operational_load(spark, small, out).collect()}
+    s = Store(spark, small)
+    # Orders resolve against the customer table after today's registrations.
+    customers = runs.customer_load(spark, small)
+    batch = _batch(spark, small, "Orders")
+    _, new, _ = loads.load_orders(s.table(st.ORDERS), batch, s.table(st.BRANCHES), customers,
+                                  s.table(st.PAYMENT_METHODS), s.table(st.CYLINDERS))
+    new_orders = new.count()
+    lines, _ = loads.load_children(new, batch)
+    assert summary[st.ORDERS] == s.table(st.ORDERS).count() + new_orders
+    assert summary[st.DELIVERIES] == s.table(st.DELIVERIES).count() + new_orders
+    assert summary[st.CYLINDERS] == s.table(st.CYLINDERS).count()
+    assert summary[st.ORDER_LINES] == s.table(st.ORDER_LINES).count() + lines.count()
+    assert summary[st.ACCOUNTS] == runs.customer_load(spark, small).count()
+    orders = VersionedTable(spark, f"{out}/{st.ORDERS}").read()
+    assert orders.select("orderid").distinct().count() == orders.count()
+    outcomes = spark.read.parquet(f"{out}/outcomes")
+    listing = feed_files(s.table(st.LANDING_FILES), ["Customer", "Orders", "Logistics"])
+    assert outcomes.count() == listing.count()
