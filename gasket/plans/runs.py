@@ -22,6 +22,35 @@ from gasket.store import Store
 CLOSE_DATE = dt.date(2026, 1, 15)
 
 
+def _table(spark: SparkSession, name: str, out_root: str | None):
+    """A versioned table ``name`` under ``out_root`` (default: a fresh folder
+    in the session's checkpoint folder)."""
+    from gasket.session import scratch_dir
+    from gasket.sources.tables import VersionedTable
+    root = out_root or scratch_dir(spark, "store")
+    return VersionedTable(spark, f"{root.rstrip('/')}/{name}"), root
+
+
+def _replace(spark: SparkSession, name: str, df: DataFrame, out_root: str | None) -> DataFrame:
+    """Publish ``df`` as the next whole version of a table; return it as published."""
+    table, _ = _table(spark, name, out_root)
+    table.write(df)
+    return table.read()
+
+
+def _append(spark: SparkSession, name: str, rows: DataFrame, base: str | None,
+            out_root: str | None) -> DataFrame:
+    """Append ``rows`` to a table (starting from ``base``); return the rows as written."""
+    table, _ = _table(spark, name, out_root)
+    version = table.append(rows, [base] if base else None)
+    return spark.read.parquet(table.path(version))
+
+
+def _write_outcomes(df: DataFrame, path: str) -> None:
+    """Each file's outcome (loaded, skipped, rejected) and reason, by outcome."""
+    df.write.mode("overwrite").partitionBy("outcome").parquet(path)
+
+
 # ---------------------------------------------------------------- warehouse
 
 def fact_sales(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -31,9 +60,14 @@ def fact_sales(spark: SparkSession, store_dir: str) -> DataFrame:
                                 s.table(st.CYLINDERS))
 
 
-def fact_inventory(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE) -> DataFrame:
-    """Inventory snapshot of the stored cylinder statuses, dated ``as_of``."""
-    return warehouse.fact_inventory(Store(spark, store_dir).table(st.CYLINDERS), as_of)
+def fact_inventory(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE, publish: bool = True,
+                   out_root: str | None = None) -> DataFrame:
+    """Inventory snapshot of the stored cylinder statuses, dated ``as_of``,
+    appended to the inventory fact table when ``publish``."""
+    snapshot = warehouse.fact_inventory(Store(spark, store_dir).table(st.CYLINDERS), as_of)
+    if not publish:
+        return snapshot
+    return _append(spark, "inventoryfacttable", snapshot, None, out_root).select(*warehouse.INVENTORY_COLUMNS)
 
 
 def fact_logistics(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -43,42 +77,57 @@ def fact_logistics(spark: SparkSession, store_dir: str) -> DataFrame:
                                     s.table(st.DELIVERIES), s.table(st.BRANCHES))
 
 
-def dim_customer(spark: SparkSession, store_dir: str) -> DataFrame:
+def _dimension(spark: SparkSession, name: str, df: DataFrame, publish: bool, out_root: str | None) -> DataFrame:
+    """A rebuilt dimension, published as the next whole version when ``publish``
+    (readers keep seeing the previous version until then)."""
+    return _replace(spark, name, df, out_root) if publish else df
+
+
+def dim_customer(spark: SparkSession, store_dir: str, publish: bool = True, out_root: str | None = None) -> DataFrame:
     s = Store(spark, store_dir)
-    return warehouse.dim_customer(s.table(st.ACCOUNTS), s.table(st.SALESPEOPLE))
+    return _dimension(spark, "customerdimension",
+                      warehouse.dim_customer(s.table(st.ACCOUNTS), s.table(st.SALESPEOPLE)), publish, out_root)
 
 
-def dim_branch(spark: SparkSession, store_dir: str) -> DataFrame:
-    return warehouse.dim_branch(Store(spark, store_dir).table(st.BRANCHES))
+def dim_branch(spark: SparkSession, store_dir: str, publish: bool = True, out_root: str | None = None) -> DataFrame:
+    return _dimension(spark, "branchdimension", warehouse.dim_branch(Store(spark, store_dir).table(st.BRANCHES)),
+                      publish, out_root)
 
 
-def dim_product(spark: SparkSession, store_dir: str) -> DataFrame:
-    return warehouse.dim_product(Store(spark, store_dir).table(st.PRODUCTS))
+def dim_product(spark: SparkSession, store_dir: str, publish: bool = True, out_root: str | None = None) -> DataFrame:
+    return _dimension(spark, "productdimension", warehouse.dim_product(Store(spark, store_dir).table(st.PRODUCTS)),
+                      publish, out_root)
 
 
-def dim_area(spark: SparkSession, store_dir: str) -> DataFrame:
-    return warehouse.dim_area(Store(spark, store_dir).table(st.AREAS))
+def dim_area(spark: SparkSession, store_dir: str, publish: bool = True, out_root: str | None = None) -> DataFrame:
+    return _dimension(spark, "areadimension", warehouse.dim_area(Store(spark, store_dir).table(st.AREAS)),
+                      publish, out_root)
 
 
-def dim_payment(spark: SparkSession, store_dir: str) -> DataFrame:
-    return warehouse.dim_payment(Store(spark, store_dir).table(st.PAYMENT_METHODS))
+def dim_payment(spark: SparkSession, store_dir: str, publish: bool = True, out_root: str | None = None) -> DataFrame:
+    return _dimension(spark, "paymentdimension",
+                      warehouse.dim_payment(Store(spark, store_dir).table(st.PAYMENT_METHODS)), publish, out_root)
 
 
-def dim_driver(spark: SparkSession, store_dir: str) -> DataFrame:
-    return warehouse.dim_driver(Store(spark, store_dir).table(st.DRIVERS))
+def dim_driver(spark: SparkSession, store_dir: str, publish: bool = True, out_root: str | None = None) -> DataFrame:
+    return _dimension(spark, "driverdimension", warehouse.dim_driver(Store(spark, store_dir).table(st.DRIVERS)),
+                      publish, out_root)
 
 
-def dim_cylindertype(spark: SparkSession, store_dir: str) -> DataFrame:
+def dim_cylindertype(spark: SparkSession, store_dir: str, publish: bool = True,
+                     out_root: str | None = None) -> DataFrame:
     """Cylinder types in use (the store carries no cylinder-type table)."""
-    return warehouse.dim_cylindertype(Store(spark, store_dir).table(st.CYLINDERS))
+    return _dimension(spark, "cylindertypedimension",
+                      warehouse.dim_cylindertype(Store(spark, store_dir).table(st.CYLINDERS)), publish, out_root)
 
 
-def cylinder_status(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Every cylinder's serial number and recomputed status."""
+def cylinder_status(spark: SparkSession, store_dir: str, out_root: str | None = None) -> DataFrame:
+    """Every cylinder's serial number and recomputed status, written as the
+    next version of the cylinder table."""
     s = Store(spark, store_dir)
     cyl = warehouse.cylinder_status(s.table(st.CYLINDERS), s.table(st.ORDER_LINES), s.table(st.ORDERS),
                                     s.table(st.DELIVERIES))
-    return cyl.select("serialno", "cylinderstatus")
+    return _replace(spark, st.CYLINDERS, cyl, out_root).select("serialno", "cylinderstatus")
 
 
 # ------------------------------------------------------------------ extracts
@@ -99,7 +148,7 @@ def gold_sales_month(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE) -> D
 def gold_inventory_month(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE) -> DataFrame:
     """Last month's rows of the snapshot taken on ``as_of`` (none in a normal run,
     since the snapshot is dated in the current month)."""
-    return exports.fact_month(fact_inventory(spark, store_dir, as_of), as_of)
+    return exports.fact_month(fact_inventory(spark, store_dir, as_of, publish=False), as_of)
 
 
 def gold_logistics_month(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE) -> DataFrame:
@@ -178,10 +227,17 @@ def landing_json_scan(spark: SparkSession, store_dir: str) -> DataFrame:
     return scan_landing(_listing(spark, store_dir))
 
 
-def validate_submissions(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Every feed file checked against the form rules: valid and reason."""
-    from gasket.operators.validate import validate
-    return validate(_listing(spark, store_dir))
+def validate_submissions(spark: SparkSession, store_dir: str, out_root: str | None = None) -> DataFrame:
+    """Every feed file checked against the form rules: valid and reason.
+
+    Accepted and rejected files are written as two outputs
+    (``outcome=accepted`` and ``outcome=rejected``) and read back.
+    """
+    from gasket.operators.validate import validate, write_routed
+    from gasket.session import scratch_dir
+    path = f"{(out_root or scratch_dir(spark, 'validation')).rstrip('/')}/submissions"
+    write_routed(validate(_listing(spark, store_dir)), path, "reason")
+    return spark.read.parquet(path).select("object_key", "feed", "valid", "reason")
 
 
 def order_lines_explode(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -215,19 +271,28 @@ def logistics_resolve(spark: SparkSession, store_dir: str) -> DataFrame:
         "object_key", "logisticsid", "driverid", "deliverydate", "pickupdate")
 
 
-def customer_load(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The next customer table after loading the customer feed."""
-    from gasket.operators.loads import load_customers
+def customer_load(spark: SparkSession, store_dir: str, out_root: str | None = None) -> DataFrame:
+    """The next customer table after loading the customer feed.
+
+    New customers are appended next to the stored table; every file's
+    outcome, with the reason of each rejection, is written beside it.
+    """
+    from gasket.operators.loads import CUSTOMER_COLUMNS, load_customers
     s = Store(spark, store_dir)
-    nxt, _, _ = load_customers(s.table(st.ACCOUNTS), _checked(spark, store_dir, "Customer"),
-                               s.table(st.AREAS), s.table(st.SALESPEOPLE))
-    return nxt
+    _, added, outcomes = load_customers(s.table(st.ACCOUNTS), _checked(spark, store_dir, "Customer"),
+                                        s.table(st.AREAS), s.table(st.SALESPEOPLE))
+    table, root = _table(spark, st.ACCOUNTS, out_root)
+    table.append(added, [s.path(st.ACCOUNTS)])
+    _write_outcomes(outcomes, f"{root}/customer_outcomes")
+    return table.read().select(*CUSTOMER_COLUMNS)
 
 
-def document_load(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Document numbers first seen in the order feed, with their type."""
+def document_load(spark: SparkSession, store_dir: str, out_root: str | None = None) -> DataFrame:
+    """Document numbers first seen in the order feed, with their type,
+    appended to the document table."""
     from gasket.operators.loads import load_documents
-    return load_documents(Store(spark, store_dir).table(st.ORDERS), _checked(spark, store_dir, "Orders"))
+    docs = load_documents(Store(spark, store_dir).table(st.ORDERS), _checked(spark, store_dir, "Orders"))
+    return _append(spark, "documents", docs, None, out_root)
 
 
 def _order_load(spark: SparkSession, store_dir: str):
@@ -239,34 +304,55 @@ def _order_load(spark: SparkSession, store_dir: str):
     return batch, nxt, new, outcomes
 
 
-def order_load(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The new orders of the order feed with their order and logistics ids."""
+def order_load(spark: SparkSession, store_dir: str, out_root: str | None = None) -> DataFrame:
+    """The new orders of the order feed with their order and logistics ids,
+    appended to the order table; rejected files are written with a reason."""
     from gasket.operators.loads import ORDER_COLUMNS
-    _, _, new, _ = _order_load(spark, store_dir)
-    return new.select(*ORDER_COLUMNS)
+    s = Store(spark, store_dir)
+    _, _, new, outcomes = _order_load(spark, store_dir)
+    table, root = _table(spark, st.ORDERS, out_root)
+    version = table.append(new.select(*ORDER_COLUMNS), [s.path(st.ORDERS)])
+    _write_outcomes(outcomes, f"{root}/order_outcomes")
+    return spark.read.parquet(table.path(version))
 
 
-def order_children_load(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Order lines of the orders that the order feed adds."""
+def order_children_load(spark: SparkSession, store_dir: str, out_root: str | None = None) -> DataFrame:
+    """Order lines of the orders that the order feed adds, appended to the
+    line table, with one empty delivery row per new order appended too."""
     from gasket.operators.loads import load_children
+    from gasket.session import reliable_checkpoint
+    s = Store(spark, store_dir)
     batch, _, new, _ = _order_load(spark, store_dir)
-    lines, _ = load_children(new, batch)
-    return lines
+    lines, trips = load_children(reliable_checkpoint(new), batch)
+    _, root = _table(spark, st.ORDER_LINES, out_root)
+    _append(spark, st.DELIVERIES, trips, s.path(st.DELIVERIES), root)
+    return _append(spark, st.ORDER_LINES, lines, s.path(st.ORDER_LINES), root)
 
 
-def logistics_update(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The next deliveries table after applying the logistics feed."""
+def logistics_update(spark: SparkSession, store_dir: str, out_root: str | None = None) -> DataFrame:
+    """The next deliveries table after applying the logistics feed, written
+    as a new version; rejected files are written with a reason."""
     from gasket.operators.loads import update_logistics
     s = Store(spark, store_dir)
-    nxt, _ = update_logistics(s.table(st.DELIVERIES), _checked(spark, store_dir, "Logistics"), s.table(st.DRIVERS))
-    return nxt
+    nxt, outcomes = update_logistics(s.table(st.DELIVERIES), _checked(spark, store_dir, "Logistics"),
+                                     s.table(st.DRIVERS))
+    table, root = _table(spark, st.DELIVERIES, out_root)
+    table.write(nxt)
+    _write_outcomes(outcomes, f"{root}/logistics_outcomes")
+    return table.read()
 
 
 # ---------------------------------------------------------------- complaints
 
-def complaint_normalize(spark: SparkSession, store_dir: str) -> DataFrame:
+def complaint_normalize(spark: SparkSession, store_dir: str, out_root: str | None = None) -> DataFrame:
+    """Complaint records of the complaint files; files with a bad body or
+    timestamp are written to an error output with their reason."""
     from gasket.operators.complaints import normalize_complaints
+    from gasket.session import scratch_dir
     rows = normalize_complaints(_checked(spark, store_dir, "CustomerComplaint"))
+    errors = f"{(out_root or scratch_dir(spark, 'complaints')).rstrip('/')}/errors"
+    rows.where(F.col("reject_reason").isNotNull()).select("object_key", "source_file", "reject_reason") \
+        .write.mode("append").parquet(errors)
     return rows.where(F.col("reject_reason").isNull()).select(
         "source_file", "SerialNo", "CustomerName", "Date", "Time", "CustomerContactNumber",
         "ChiefComplaints", "PictureS3Path", "CustomerReviews")
@@ -285,11 +371,14 @@ def _complaints_loaded(spark: SparkSession, store_dir: str):
     return cp.load_complaints(cp.empty_table(spark), batch)
 
 
-def complaint_load(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Complaints of the complaint feed, numbered per cylinder from an empty table."""
-    nxt, _ = _complaints_loaded(spark, store_dir)
-    return nxt.select("SerialNo", "ComplaintID", "source_file", "CustomerName", "Date", "Time",
-                      "ChiefComplaints", "CustomerReviews")
+def complaint_load(spark: SparkSession, store_dir: str, out_root: str | None = None) -> DataFrame:
+    """Complaints of the complaint feed, numbered per cylinder from an empty
+    table and appended to the complaint table."""
+    _, added = _complaints_loaded(spark, store_dir)
+    table, _ = _table(spark, "complaints", out_root)
+    table.append(added)
+    return table.read().select("SerialNo", "ComplaintID", "source_file", "CustomerName", "Date", "Time",
+                               "ChiefComplaints", "CustomerReviews")
 
 
 def _complaint_items(spark: SparkSession, store_dir: str):
@@ -299,9 +388,21 @@ def _complaint_items(spark: SparkSession, store_dir: str):
     return cp.apply_resolutions(loaded, res)
 
 
-def resolution_upsert(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Per key of either side: the applied resolution and whether it made a stub."""
-    _, changes = _complaint_items(spark, store_dir)
+def resolution_upsert(spark: SparkSession, store_dir: str, out_root: str | None = None) -> DataFrame:
+    """Per key of either side: the applied resolution and whether it made a stub.
+
+    The updated complaint table is written as a new version; resolution
+    files that cannot apply (non-integer id) go to an error output.
+    """
+    from gasket.operators import complaints as cp
+    from gasket.session import reliable_checkpoint
+    loaded, _ = _complaints_loaded(spark, store_dir)
+    res = cp.normalize_resolutions(_checked(spark, store_dir, "CustomerResolution"))
+    items, changes = cp.apply_resolutions(reliable_checkpoint(loaded), res)
+    table, root = _table(spark, "complaints", out_root)
+    table.write(items)
+    res.where(F.col("reject_reason").isNotNull()).select("object_key", "source_file", "reject_reason") \
+        .write.mode("append").parquet(f"{root}/errors")
     return changes
 
 
@@ -435,10 +536,13 @@ def star_schema(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE) -> dict[s
     s = Store(spark, store_dir)
     facts = jobs.store_facts(s, as_of)
     return {
-        "customerdimension": dim_customer(spark, store_dir), "branchdimension": dim_branch(spark, store_dir),
-        "productdimension": dim_product(spark, store_dir), "areadimension": dim_area(spark, store_dir),
-        "cylindertypedimension": dim_cylindertype(spark, store_dir),
-        "paymentdimension": dim_payment(spark, store_dir), "driverdimension": dim_driver(spark, store_dir),
+        "customerdimension": dim_customer(spark, store_dir, publish=False),
+        "branchdimension": dim_branch(spark, store_dir, publish=False),
+        "productdimension": dim_product(spark, store_dir, publish=False),
+        "areadimension": dim_area(spark, store_dir, publish=False),
+        "cylindertypedimension": dim_cylindertype(spark, store_dir, publish=False),
+        "paymentdimension": dim_payment(spark, store_dir, publish=False),
+        "driverdimension": dim_driver(spark, store_dir, publish=False),
         "salesfacttable": facts["sales"], "inventoryfacttable": facts["inventory"],
         "logisticsfacttable": facts["logistics"],
     }

@@ -6,7 +6,12 @@ import io
 
 import pytest
 
+from gasket import store as st
+from gasket.operators import loads, warehouse
+from gasket.operators.validate import checked, validate
 from gasket.plans import runs
+from gasket.sources.landing import feed_files
+from gasket.store import Store
 
 
 def plan(df) -> str:
@@ -16,11 +21,31 @@ def plan(df) -> str:
     return buf.getvalue()
 
 
+def _computed(spark, store_dir, name):
+    """The computing plan of a run (before any write of its result)."""
+    s = Store(spark, store_dir)
+    feed = lambda f: checked(feed_files(s.table(st.LANDING_FILES), [f]), f)
+    if name == "cylinder_status":
+        return warehouse.cylinder_status(s.table(st.CYLINDERS), s.table(st.ORDER_LINES), s.table(st.ORDERS),
+                                         s.table(st.DELIVERIES))
+    if name == "order_load":
+        return loads.load_orders(s.table(st.ORDERS), feed("Orders"), s.table(st.BRANCHES), s.table(st.ACCOUNTS),
+                                 s.table(st.PAYMENT_METHODS), s.table(st.CYLINDERS))[1]
+    if name == "customer_load":
+        return loads.load_customers(s.table(st.ACCOUNTS), feed("Customer"), s.table(st.AREAS),
+                                    s.table(st.SALESPEOPLE))[0]
+    if name == "logistics_update":
+        return loads.update_logistics(s.table(st.DELIVERIES), feed("Logistics"), s.table(st.DRIVERS))[0]
+    if name == "validate_submissions":
+        return validate(s.table(st.LANDING_FILES))
+    return getattr(runs, name)(spark, store_dir)
+
+
 @pytest.mark.parametrize("name", ["fact_sales", "fact_logistics", "cylinder_status", "work_customer_order",
                                   "gold_sales_month", "order_load", "customer_load", "logistics_update",
                                   "complaint_scan", "validate_submissions", "describe_measures"])
 def test_no_cartesian_or_python(spark, small, name):
-    text = plan(getattr(runs, name)(spark, small))
+    text = plan(_computed(spark, small, name))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     # A window without a partition key may only run over the table of
@@ -40,5 +65,5 @@ def test_month_filter_reaches_scan(spark, small):
 
 
 def test_scan_reads_only_needed_columns(spark, small):
-    text = plan(runs.fact_inventory(spark, small))
+    text = plan(runs.fact_inventory(spark, small, publish=False))
     assert "ReadSchema: struct<productid:bigint,cylindertypeid:bigint,cylinderstatus:string>" in text
