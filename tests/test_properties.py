@@ -126,3 +126,32 @@ def test_operational_load_tables(spark, small):
     outcomes = spark.read.parquet(f"{out}/outcomes")
     listing = feed_files(s.table(st.LANDING_FILES), ["Customer", "Orders", "Logistics"])
     assert outcomes.count() == listing.count()
+
+
+def test_failed_write_keeps_previous_version(spark):
+    import tempfile
+    import pytest
+    from gasket.sources.tables import VersionedTable
+    t = VersionedTable(spark, tempfile.mkdtemp(prefix="gasket-dim-"))
+    t.write(spark.range(3))
+    broken = spark.range(5).select(F.when(F.col("id") < 10, F.raise_error(F.lit("disk full"))).alias("id"))
+    with pytest.raises(Exception):
+        t.write(broken)
+    assert t.version() == 1 and sorted(r.id for r in t.read().collect()) == [0, 1, 2]
+
+
+def test_complaint_after_stub_is_numbered_above_it(spark):
+    # Made-up complaint and resolution records for the test.
+    res = spark.createDataFrame([("r1.json", "o/r1.json", "SN-7", 2, True, "swap", None)],
+                                "source_file string, object_key string, SerialNo string, ComplaintID long, "
+                                "IsReplaced boolean, MaintenanceComments string, reject_reason string")
+    items, changes = cp.apply_resolutions(cp.empty_table(spark), res)
+    assert [tuple(r) for r in changes.collect()] == [("SN-7", 2, True, "swap", True)]
+    batch = spark.createDataFrame(
+        [("c1.json", "o/c1.json", "SN-7", "Ana", "2026-01-02", "08:00:00", "09", ["Leak"], "p", "text", None)],
+        "source_file string, object_key string, SerialNo string, CustomerName string, Date string, Time string, "
+        "CustomerContactNumber string, ChiefComplaints array<string>, PictureS3Path string, "
+        "CustomerReviews string, reject_reason string")
+    nxt, added = cp.load_complaints(items, batch)
+    assert [(r.SerialNo, r.ComplaintID) for r in added.collect()] == [("SN-7", 3)]
+    assert sorted((r.ComplaintID, r.IsReplaced) for r in nxt.collect()) == [(2, True), (3, None)]
