@@ -101,3 +101,23 @@ def driver_turnaround(deliveries: DataFrame, drivers: DataFrame) -> DataFrame:
     return (monthly.join(drv, "driverid", "left")
             .select("month", "driverid", "drivername", "delivered", "returned", "still_out", "avg_days_out")
             .orderBy("month", "driverid"))
+
+
+def overdue_cylinders(order_lines: DataFrame, orders: DataFrame, deliveries: DataFrame, accounts: DataFrame,
+                      as_of, days: int = 30) -> DataFrame:
+    """Per customer: cylinders delivered at least ``days`` days before ``as_of``
+    and not yet picked up, with the oldest such delivery, most first."""
+    from gasket.functions.dates import as_date
+    day = as_date(as_of)
+    out = deliveries.where(F.col("deliverydate").isNotNull() & F.col("pickupdate").isNull()
+                           & (F.col("deliverydate") <= F.date_sub(F.lit(day), days)))
+    lines = (order_lines.select("orderid", "serialno")
+             .join(orders.select("orderid", "customerid", "logisticsid"), "orderid")
+             .join(out.select("logisticsid", "deliverydate"), "logisticsid"))
+    per = (lines.groupBy("customerid")
+           .agg(F.count(F.lit(1)).alias("open_cylinders"), F.min("deliverydate").alias("oldest_delivery")))
+    per = per.withColumn("max_days_out", F.datediff(F.lit(day), F.col("oldest_delivery")))
+    cust = accounts.select("customerid", "customername")
+    return (per.join(cust, "customerid", "left")
+            .select("customerid", "customername", "open_cylinders", "oldest_delivery", "max_days_out")
+            .orderBy(F.col("open_cylinders").desc(), F.col("customerid")))

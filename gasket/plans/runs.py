@@ -636,3 +636,10 @@ def complaint_rate_by_product(spark: SparkSession, store_dir: str) -> DataFrame:
     from gasket.operators.complaints import complaint_rate_by_product as rate
     s = Store(spark, store_dir)
     return rate(complaint_table(spark, store_dir), s.table(st.CYLINDERS), s.table(st.PRODUCTS))
+
+
+def overdue_cylinders(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE, days: int = 30) -> DataFrame:
+    """Cylinders out with each customer for ``days`` days or more, for collection runs."""
+    s = Store(spark, store_dir)
+    return analytics.overdue_cylinders(s.table(st.ORDER_LINES), s.table(st.ORDERS), s.table(st.DELIVERIES),
+                                       s.table(st.ACCOUNTS), as_of, days)
