@@ -32,12 +32,15 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: tuple[int, list[str]] | None = None  # what this writer last published
 
     def _log(self) -> str:
         return f"{self.root}/commits"
 
     def _latest(self) -> tuple[int, list[str]]:
         """The latest published version and its data folders; (0, []) when none."""
+        if self._known is not None:
+            return self._known
         if not path_exists(self.spark, self._log()):
             return 0, []
         try:
@@ -70,6 +73,7 @@ class VersionedTable:
     def _publish(self, v: int, paths: list[str]) -> None:
         log = self.spark.createDataFrame([(v, paths)], "version int, paths array<string>")
         log.write.mode("append").parquet(self._log())
+        self._known = (v, list(paths))
 
     def write(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the whole next version and publish it; returns the version."""

@@ -1,6 +1,5 @@
 """Landing-zone runs compared with the plain-Python rules in tests/brute.py."""
 
-
 import pytest
 
 from gasket.plans import runs
