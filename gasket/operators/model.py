@@ -15,6 +15,9 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gasket.operators.keyed import assign_ids
+from gasket.operators.lookup import bounded
+
 KEY = ["orderid", "serialno"]
 CATEGORIES = ["producttype", "productcategory", "customer"]
 _SPLIT_BUCKETS = 1_000_000
@@ -29,10 +32,12 @@ def training_set(work_orders: DataFrame) -> DataFrame:
 
 
 def encoder(columns: list[str] = CATEGORIES) -> Pipeline:
-    """Index each column's levels in ascending order and one-hot them into ``features``.
+    """MLlib's own indexing and one-hot encoding, for small level sets.
 
-    A NULL value gets the extra index that the encoder then drops, so it
-    sets no position in its block.
+    Index each column's levels in ascending order and one-hot them into
+    ``features``; a NULL value gets the extra index that the encoder then
+    drops, so it sets no position in its block.  The indexer keeps every
+    level on the driver; :func:`encode` does not.
     """
     idx = [f"_{c}_idx" for c in columns]
     vec = [f"_{c}_vec" for c in columns]
@@ -44,9 +49,30 @@ def encoder(columns: list[str] = CATEGORIES) -> Pipeline:
 
 
 def encode(rows: DataFrame, columns: list[str] = CATEGORIES) -> DataFrame:
-    """Key, ``features`` and ``price`` for every row, levels taken from all rows."""
-    model = encoder(columns).fit(rows)
-    return model.transform(rows).select(*KEY, "features", "price")
+    """Key, ``features`` and ``price`` for every row, levels taken from all rows.
+
+    Each column's distinct non-NULL values are numbered in ascending order
+    by a distributed sort (so a column with millions of levels never passes
+    through the driver) and joined back; NULL takes the extra last index,
+    which the one-hot step drops.  Only the level count reaches the driver,
+    as the index column's metadata.
+    """
+    out = rows
+    vec = []
+    for c in columns:
+        levels = rows.select(c).where(F.col(c).isNotNull()).distinct()
+        levels = assign_ids(levels, [c], 0, f"_{c}_level")
+        count = levels.count()
+        out = out.join(bounded(levels), c, "left")
+        meta = {"ml_attr": {"type": "nominal", "num_vals": count + 1, "name": f"_{c}_idx"}}
+        out = out.withColumn(f"_{c}_idx", F.coalesce(F.col(f"_{c}_level"), F.lit(count)).cast("double")
+                             .alias(f"_{c}_idx", metadata=meta))
+        vec.append(f"_{c}_vec")
+    idx = [f"_{c}_idx" for c in columns]
+    onehot = OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True, handleInvalid="error")
+    assembled = VectorAssembler(inputCols=vec, outputCol="features")
+    encoded = assembled.transform(onehot.fit(out).transform(out))
+    return encoded.select(*KEY, "features", "price")
 
 
 def split(df: DataFrame, test: float = 0.33, seed: int = 42) -> DataFrame:

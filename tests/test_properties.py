@@ -155,3 +155,17 @@ def test_complaint_after_stub_is_numbered_above_it(spark):
     nxt, added = cp.load_complaints(items, batch)
     assert [(r.SerialNo, r.ComplaintID) for r in added.collect()] == [("SN-7", 3)]
     assert sorted((r.ComplaintID, r.IsReplaced) for r in nxt.collect()) == [(2, True), (3, None)]
+
+
+def test_one_hot_levels_sorted_and_null_sets_nothing(spark):
+    from gasket.operators.model import encode, encoder, KEY
+    # Made-up training rows for the test.
+    rows = spark.createDataFrame(
+        [(1, "a", 1.0, "T2", None, "10"), (2, "b", 2.0, "T1", "Cat", "9"), (3, "c", 3.0, "T2", "Bar", "10")],
+        "orderid long, serialno string, price double, producttype string, productcategory string, customer string")
+    got = {r.orderid: r.features.toArray().tolist() for r in encode(rows).collect()}
+    # Levels: T1, T2 | Bar, Cat | 10, 9 (ascending by code point).
+    assert got == {1: [0, 1, 0, 0, 1, 0], 2: [1, 0, 0, 1, 0, 1], 3: [0, 1, 1, 0, 1, 0]}
+    mllib = {r.orderid: r.features.toArray().tolist()
+             for r in encoder().fit(rows).transform(rows).select(*KEY, "features").collect()}
+    assert got == mllib
