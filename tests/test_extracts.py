@@ -25,6 +25,7 @@ def _sales(spark, rows):
 
 def test_gold_round_trip_and_manifest(spark):
     root = tempfile.mkdtemp(prefix="gasket-test-")
+    # Made-up sales fact rows for the test.
     rows = [(20241201, 1, 2, 3, 4, 5, 1, 2, Decimal("10.75")), (20241202, 0, 2, 1, 4, 5, 1, 1, Decimal("0.00"))]
     name, n = extracts.write_gold(_sales(spark, rows), root, "sales", "December_2024")
     assert (name, n) == ("SalesFactTable_December_2024", 2)
@@ -46,6 +47,7 @@ def test_gold_reader_accepts_index_column_and_float_ids(spark):
     root = Path(tempfile.mkdtemp(prefix="gasket-test-"))
     folder = root / "gold" / "LogisticsFactTable_August_2024"
     folder.mkdir(parents=True)
+    # A made-up extract in the older layout: unnamed index column, ids written as 3.0.
     (folder / "part-0.csv").write_text(
         ",dateid,customerid,areaid,productid,cylindertypeid,driverid,deliveryquantity,pickupquantity\n"
         "0,20240801,7,3,2,1,3.0,0,0\n1,20240802,8,3,2,1,,1,0\n")
