@@ -18,14 +18,18 @@ def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     large table; a table over the bound is returned unmarked and Spark (with
     AQE) chooses a shuffle join for it.
     """
-    key = (id(df.sparkSession), df.semanticHash(), max_rows)
-    small = _CHECKED.get(key)
+    files = tuple(sorted(df.inputFiles()))
+    key = (id(df.sparkSession), df.semanticHash(), files, max_rows) if files else None
+    small = _CHECKED.get(key) if key else None
     if small is None:
         small = df.limit(max_rows + 1).count() <= max_rows
-        _CHECKED[key] = small
+        if key:
+            _CHECKED[key] = small
     return F.broadcast(df) if small else df
 
 
-# Size checks already made in this process, by plan.  Master data changes
-# rarely; a new session or a changed table gives a new key.
+# Size checks already made in this process, for plans over stored files (by
+# plan and file list).  Master data changes rarely; a new session or a
+# rewritten table gives a new key.  Plans over in-memory or checkpointed
+# data are always counted.
 _CHECKED: dict = {}
