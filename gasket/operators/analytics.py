@@ -43,35 +43,62 @@ def preview(df: DataFrame, order: list[str] = SALES_KEYS, n: int = 5) -> DataFra
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n)
 
 
+def exact_quantiles(df: DataFrame, column: str, probabilities: list[float] = QUARTILES) -> list[float | None]:
+    """Exact quantiles by linear interpolation (the pandas default).
+
+    The non-NULL values are sorted across the cluster and numbered
+    (:func:`~gasket.operators.keyed.assign_ids`); only the values at the
+    two ranks around each ``p * (n - 1)`` are fetched, so no task ever holds
+    all values of the measure.
+    """
+    from gasket.operators.keyed import assign_ids
+    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
+    n = values.count()
+    if n == 0:
+        return [None for _ in probabilities]
+    wanted = {}
+    for p in probabilities:
+        at = p * (n - 1)
+        wanted[p] = (int(at), min(int(at) + 1, n - 1), at - int(at))
+    ranks = sorted({r for lo, hi, _ in wanted.values() for r in (lo, hi)})
+    numbered = assign_ids(values, ["v"], 0, "rank")
+    found = {r["rank"]: r["v"] for r in numbered.where(F.col("rank").isin(ranks)).collect()}
+    return [found[lo] + (found[hi] - found[lo]) * frac for lo, hi, frac in wanted.values()]
+
+
 def describe(frames: list[tuple[DataFrame, list[str]]], exact: bool = True,
              accuracy: int = 10_000) -> DataFrame:
     """Count, mean, sample standard deviation, min, quartiles and max per measure.
 
-    Each DataFrame is summarised by one global aggregation (partial per
-    partition, merged at the end), never by grouping rows per measure.
-    Exact quartiles interpolate linearly between neighbours, as pandas does;
-    with ``exact=False`` they come from a mergeable sketch whose rank error is
-    about ``1/accuracy`` of the count.
+    Count, mean, deviation and extremes come from one global aggregation per
+    DataFrame (partial per partition, merged at the end).  Exact quartiles
+    interpolate linearly between neighbours, as pandas does, from a
+    distributed sort (:func:`exact_quantiles`); with ``exact=False`` they
+    come from a mergeable sketch whose rank error is about ``1/accuracy`` of
+    the count.
     """
     rows = []
     for df, measures in frames:
         aggs = []
         for m in measures:
             v = F.col(m).cast("double")
-            q = (F.percentile(v, QUARTILES) if exact
-                 else F.percentile_approx(v, QUARTILES, accuracy))
             aggs += [F.count(v).alias(f"{m}__count"), F.avg(v).alias(f"{m}__mean"),
                      F.stddev_samp(v).alias(f"{m}__std"), F.min(v).alias(f"{m}__min"),
-                     q.alias(f"{m}__q"), F.max(v).alias(f"{m}__max")]
+                     F.max(v).alias(f"{m}__max")]
+            if not exact:
+                aggs.append(F.percentile_approx(v, QUARTILES, accuracy).alias(f"{m}__q"))
         summary = df.agg(*aggs)
         for m in measures:
-            q = F.col(f"{m}__q")
+            if exact:
+                q25, q50, q75 = exact_quantiles(df, m)
+                qs = [F.lit(q25).cast("double"), F.lit(q50).cast("double"), F.lit(q75).cast("double")]
+            else:
+                qs = [F.col(f"{m}__q")[i].cast("double") for i in range(3)]
             rows.append(summary.select(
                 F.lit(m).alias("measure"), F.col(f"{m}__count").alias("count"),
                 F.col(f"{m}__mean").alias("mean"),
                 F.col(f"{m}__std").alias("std"), F.col(f"{m}__min").alias("min"),
-                q[0].cast("double").alias("q25"), q[1].cast("double").alias("q50"),
-                q[2].cast("double").alias("q75"), F.col(f"{m}__max").alias("max")))
+                qs[0].alias("q25"), qs[1].alias("q50"), qs[2].alias("q75"), F.col(f"{m}__max").alias("max")))
     return reduce(lambda a, b: a.unionByName(b), rows)
 
 

@@ -169,3 +169,11 @@ def test_one_hot_levels_sorted_and_null_sets_nothing(spark):
     mllib = {r.orderid: r.features.toArray().tolist()
              for r in encoder().fit(rows).transform(rows).select(*KEY, "features").collect()}
     assert got == mllib
+
+
+def test_exact_quantiles_interpolate_like_pandas(spark):
+    from gasket.operators.analytics import exact_quantiles
+    df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "x double")
+    assert exact_quantiles(df, "x") == [1.75, 2.5, 4.75]
+    assert exact_quantiles(df.where(F.col("x") == 2.0), "x") == [2.0, 2.0, 2.0]
+    assert exact_quantiles(df.where(F.col("x") > 100), "x") == [None, None, None]
