@@ -43,7 +43,8 @@ def preview(df: DataFrame, order: list[str] = SALES_KEYS, n: int = 5) -> DataFra
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n)
 
 
-def exact_quantiles(df: DataFrame, column: str, probabilities: list[float] = QUARTILES) -> list[float | None]:
+def exact_quantiles(df: DataFrame, column: str, probabilities: list[float] = QUARTILES,
+                    n: int | None = None) -> list[float | None]:
     """Exact quantiles by linear interpolation (the pandas default).
 
     The non-NULL values are sorted across the cluster and numbered
@@ -53,7 +54,7 @@ def exact_quantiles(df: DataFrame, column: str, probabilities: list[float] = QUA
     """
     from gasket.operators.keyed import assign_ids
     values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    n = values.count()
+    n = values.count() if n is None else n
     if n == 0:
         return [None for _ in probabilities]
     wanted = {}
@@ -77,8 +78,12 @@ def describe(frames: list[tuple[DataFrame, list[str]]], exact: bool = True,
     come from a mergeable sketch whose rank error is about ``1/accuracy`` of
     the count.
     """
+    from gasket.session import reliable_checkpoint
     rows = []
     for df, measures in frames:
+        if exact:
+            # Materialise the measures once; each quartile sort then reads them.
+            df = reliable_checkpoint(df.select(*measures))
         aggs = []
         for m in measures:
             v = F.col(m).cast("double")
@@ -88,9 +93,10 @@ def describe(frames: list[tuple[DataFrame, list[str]]], exact: bool = True,
             if not exact:
                 aggs.append(F.percentile_approx(v, QUARTILES, accuracy).alias(f"{m}__q"))
         summary = df.agg(*aggs)
+        counts = summary.first() if exact else None
         for m in measures:
             if exact:
-                q25, q50, q75 = exact_quantiles(df, m)
+                q25, q50, q75 = exact_quantiles(df, m, n=counts[f"{m}__count"])
                 qs = [F.lit(q25).cast("double"), F.lit(q50).cast("double"), F.lit(q75).cast("double")]
             else:
                 qs = [F.col(f"{m}__q")[i].cast("double") for i in range(3)]
