@@ -69,3 +69,17 @@ def test_latest_write_wins_and_repeats_count_once(spark):
             ("landing/Orders/a.json", later, _order()), ("landing/CustomerComplaint/images/x.jpg", T0, None)]
     out = scan_landing(_listing(spark, rows)).collect()
     assert [(r.object_key, r.last_modified, r.corrupt) for r in out] == [("landing/Orders/a.json", later, False)]
+
+
+def test_folder_reader_keeps_file_names(spark, tmp_path):
+    from gasket.sources.landing import read_landing_dir
+    # Made-up customer file names with a space, Unicode, a plus sign and a percent sign.
+    names = ["Peñafrancia Daan+Store_1.json", "Zoë 100%_2.json", "plain_3.json"]
+    folder = tmp_path / "sensitive" / "Customer"
+    folder.mkdir(parents=True)
+    for n in names:
+        (folder / n).write_text('{"CustomerName": "x"}', encoding="utf-8")
+    (folder / "Processed").mkdir()
+    (folder / "Processed" / "old_0.json").write_text("{}")
+    got = sorted(r.object_key for r in read_landing_dir(spark, str(tmp_path)).collect())
+    assert got == sorted(f"sensitive/Customer/{n}" for n in names)
