@@ -91,10 +91,17 @@ def clean_body(body: Column) -> Column:
 
 
 def is_corrupt(body: Column) -> Column:
-    """True unless the body is one well-formed JSON object."""
+    """True unless the body is one well-formed JSON object.
+
+    The JSON reader stops after the first complete value, so the text is
+    also parsed wrapped in ``[...]``: trailing text or a second object then
+    fails, or yields more than one element.
+    """
     text = clean_body(body)
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
     return (body.isNull() | F.json_object_keys(text).isNull()
-            | ~text.startswith("{") | ~text.endswith("}"))
+            | ~text.startswith("{") | ~text.endswith("}")
+            | ~F.coalesce(F.size(wrapped) == 1, F.lit(False)))
 
 
 def parse_feed(files: DataFrame, feed: str) -> DataFrame:

@@ -36,11 +36,15 @@ def test_order_rules(spark):
         ("landing/Orders/h.json", T0, _order(Prices="none")),
         ("landing/Orders/i.json", T0, _order(Prices={"SN-1": 950})),
         ("landing/Orders/j.json", T0, _order(OrderDate="2025-02-30")),
+        ("landing/Orders/l.json", T0, _order() + " trailing"),
+        ("landing/Orders/m.json", T0, _order() + _order()),
+        ("landing/Orders/n.json", T0, _order() + "]"),
         ("landing/Orders/Processed/k.json", T0, _order()),
     ]
     got = {r.object_key.split("/")[-1]: r.valid for r in validate(_listing(spark, rows)).collect()}
     assert got == {"a.json": True, "b.json": True, "c.json": False, "d.json": True, "e.json": False,
-                   "f.json": False, "g.json": False, "h.json": False, "i.json": True, "j.json": False}
+                   "f.json": False, "g.json": False, "h.json": False, "i.json": True, "j.json": False,
+                   "l.json": False, "m.json": False, "n.json": False}
 
 
 def test_logistics_and_resolution_rules(spark):
