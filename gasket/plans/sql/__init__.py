@@ -14,7 +14,8 @@ _DIR = Path(__file__).parent
 
 
 def names() -> list[str]:
-    return sorted(p.stem for p in _DIR.glob("*.sql"))
+    """Runs with a statement; files starting with ``_`` are shared subqueries."""
+    return sorted(p.stem for p in _DIR.glob("*.sql") if not p.stem.startswith("_"))
 
 
 def load(name: str) -> str:
