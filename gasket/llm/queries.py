@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gasket.llm import simhash
+from gasket.llm import encoding, packing, simhash
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -14,3 +15,15 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near-duplicates."""
     return simhash.near_duplicates(_table(spark, sf_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the text that they decode to."""
+    found = encoding.encode_documents(_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's pieces and their places in training sequences of 2048 tokens."""
+    return packing.pack(_table(spark, sf_dir, "documents"))
