@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gasket.llm import encoding, packing, simhash
+from gasket.llm import encoding, line_dedup, packing, quality, simhash, url_filter
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -27,3 +27,21 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's pieces and their places in training sequences of 2048 tokens."""
     return packing.pack(_table(spark, sf_dir, "documents"))
+
+
+def judged_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each page's URL with the rule or the classifier's verdict on it."""
+    model = url_filter.train(url_filter.labelled_examples(spark))
+    return url_filter.judge(_table(spark, sf_dir, "pages"), model)
+
+
+def good_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that importance resampling keeps, with their log weights."""
+    docs = _table(spark, sf_dir, "documents")
+    model = quality.fit(docs, _table(spark, sf_dir, "labels"))
+    return quality.select(docs.select("doc_id", "text"), model).select("doc_id", "log_weight")
+
+
+def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's text without runs of lines that stand earlier in the table."""
+    return line_dedup.drop_repeated_lines(_table(spark, sf_dir, "documents").select("doc_id", "text"))
