@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gasket.llm import encoding, line_dedup, packing, quality, simhash, url_filter
+from gasket.llm import encoding, line_dedup, packing, phrase_dedup, quality, simhash, suffix_dedup, url_filter
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -45,3 +45,16 @@ def good_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's text without runs of lines that stand earlier in the table."""
     return line_dedup.drop_repeated_lines(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without passages of 35 words that stand elsewhere."""
+    found = phrase_dedup.drop_repeated_passages(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    words = F.trim(F.regexp_replace("text", r"[ \t-\r]+", " "))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that stand elsewhere."""
+    found = suffix_dedup.drop_repeated_strings(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
