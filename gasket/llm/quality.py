@@ -97,7 +97,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
     # Below each value: bad ones caught less good ones lost, as shares.
     gain = (best.bad.cumsum() / best.bad.sum() - best.good.cumsum() / best.good.sum()).to_numpy()
     at = int(gain.argmax())
-    return Model(weights, float(best.w.iloc[at]) + 0.005)
+    return Model(weights, float(best.w.iloc[at]) + 0.005 if gain[at] > 0 else -np.inf)
 
 
 def _key(log_weight: str, seed: int) -> Column:

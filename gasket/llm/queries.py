@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gasket.llm import encoding, line_dedup, packing, phrase_dedup, quality, simhash, suffix_dedup, url_filter
+from gasket.llm import (ann, encoding, line_dedup, packing, phrase_dedup, quality, simhash, suffix_dedup,
+                        top_k, url_filter)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -58,3 +59,13 @@ def documents_without_repeated_strings(spark: SparkSession, sf_dir: str) -> Data
     """What is left of each document without strings of 400 bytes that stand elsewhere."""
     found = suffix_dedup.drop_repeated_strings(_table(spark, sf_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest embeddings found for every twentieth one."""
+    return ann.nearest_neighbours(_table(spark, sf_dir, "embeddings"))
+
+
+def embedding_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 5 largest integer inner products for every fiftieth embedding."""
+    return top_k.largest_products(_table(spark, sf_dir, "embeddings"))
