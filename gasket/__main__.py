@@ -3,7 +3,7 @@
 Examples::
 
     python -m gasket operational-load --store /data/store --out /data/next
-    python -m gasket warehouse-build --store /data/store --out /data/warehouse --as-of 2026-01-15
+    python -m gasket warehouse-build --store /data/store --loaded /data/next --out /data/warehouse --as-of 2026-01-15
     python -m gasket complaint-load --store /data/store --out /data/complaints
     python -m gasket complaint-stream --landing /data/landing --out /data/complaints
     python -m gasket gold-export --store /data/store --out /data/exports --as-of 2026-01-15
@@ -29,6 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="gasket", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=JOBS)
     parser.add_argument("--store", help="store folder with one Parquet dataset per table")
+    parser.add_argument("--loaded", help="output folder of operational-load, for its newer tables")
     parser.add_argument("--landing", help="landing folder (complaint-stream)")
     parser.add_argument("--out", required=True, help="output folder")
     parser.add_argument("--as-of", default=None, help="run date, yyyy-MM-dd")
@@ -38,7 +39,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(app=f"gasket-{args.job}", master=args.master)
     day = as_date(args.as_of)
-    store = Store(spark, args.store) if args.store else None
+    store = Store(spark, args.store, args.loaded) if args.store else None
     if args.job == "operational-load":
         result = jobs.load_operational(spark, store, store.table(LANDING_FILES), args.out)
     elif args.job == "warehouse-build":

@@ -2,11 +2,11 @@
 
 from gasket.functions.dates import (date_key, month_bounds, previous_month,
                                     strict_date, minute_timestamp)
-from gasket.functions.text import (tag_set, empty_to_null, is_yes, integer_text,
+from gasket.functions.text import (tag_set, is_yes, integer_text,
                                    price_decimal, is_price_text, non_empty)
 
 __all__ = [
     "date_key", "month_bounds", "previous_month", "strict_date", "minute_timestamp",
-    "tag_set", "empty_to_null", "is_yes", "integer_text", "price_decimal",
+    "tag_set", "is_yes", "integer_text", "price_decimal",
     "is_price_text", "non_empty",
 ]

@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Integer text: an optional minus sign and digits.
-INTEGER_PATTERN = r"^-?\d+$"
+INTEGER_PATTERN = r"^-?\d+\z"
 # Price text: digits with an optional point and at most two decimals.
-PRICE_PATTERN = r"^\d+(\.\d{0,2})?$"
+PRICE_PATTERN = r"^\d+(\.\d{0,2})?\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -24,10 +24,6 @@ def non_empty(col: Column | str) -> Column:
     return c.isNotNull() & (F.length(c) > 0)
 
 
-def empty_to_null(col: Column | str) -> Column:
-    return F.nullif(_c(col), F.lit(""))
-
-
 def is_yes(col: Column | str) -> Column:
     """True exactly for ``Yes``; any other text or NULL is false."""
     return _c(col).eqNullSafe("Yes")

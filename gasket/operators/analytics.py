@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gasket.operators.lookup import bounded
@@ -47,23 +47,27 @@ def exact_quantiles(df: DataFrame, column: str, probabilities: list[float] = QUA
                     n: int | None = None) -> list[float | None]:
     """Exact quantiles by linear interpolation (the pandas default).
 
-    The non-NULL values are sorted across the cluster and numbered
-    (:func:`~gasket.operators.keyed.assign_ids`); only the values at the
-    two ranks around each ``p * (n - 1)`` are fetched, so no task ever holds
-    all values of the measure.
+    Rows are counted per distinct value before anything is sorted, so a value
+    that most rows share is one row.  The distinct values are then sorted
+    across the cluster and their counts added up in order; only the values at
+    the two ranks around each ``p * (n - 1)`` are fetched.
     """
-    from gasket.operators.keyed import assign_ids
+    from gasket.session import reliable_checkpoint
     values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
     n = values.count() if n is None else n
     if n == 0:
         return [None for _ in probabilities]
-    wanted = {}
-    for p in probabilities:
-        at = p * (n - 1)
-        wanted[p] = (int(at), min(int(at) + 1, n - 1), at - int(at))
+    wanted = {p: (int(p * (n - 1)), min(int(p * (n - 1)) + 1, n - 1), p * (n - 1) % 1) for p in probabilities}
     ranks = sorted({r for lo, hi, _ in wanted.values() for r in (lo, hi)})
-    numbered = assign_ids(values, ["v"], 0, "rank")
-    found = {r["rank"]: r["v"] for r in numbered.where(F.col("rank").isin(ranks)).collect()}
+    counted = values.groupBy("v").agg(F.count(F.lit(1)).alias("rows")).repartitionByRange("v")
+    counted = reliable_checkpoint(counted).withColumn("part", F.spark_partition_id())
+    parts = counted.groupBy("part").agg(F.sum("rows").alias("total"))  # one row per partition
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = parts.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
+    upto = F.col("before") + F.sum("rows").over(Window.partitionBy("part").orderBy("v"))
+    spans = counted.join(F.broadcast(before), "part").select("v", (upto - F.col("rows")).alias("low"), upto.alias("high"))
+    hits = spans.where(F.exists(F.array(*map(F.lit, ranks)), lambda r: (r >= F.col("low")) & (r < F.col("high")))).collect()
+    found = {r: next(h["v"] for h in hits if h["low"] <= r < h["high"]) for r in ranks}
     return [found[lo] + (found[hi] - found[lo]) * frac for lo, hi, frac in wanted.values()]
 
 

@@ -82,27 +82,18 @@ def split(df: DataFrame, test: float = 0.33, seed: int = 42) -> DataFrame:
     return df.withColumn("side", side)
 
 
-# Each split of MLlib's forest keeps statistics for every candidate feature of
-# every open node, per partition, and merges them across partitions on each
-# pass.  One-hot customers make thousands of features, so the candidates per
-# node are capped, and the training rows are spread over no more partitions
-# than the cluster runs at once (each extra partition adds one more set of
-# statistics to merge per pass).
-MAX_FEATURES_PER_NODE = 512
-MIN_ROWS_PER_PARTITION = 100
-
-
-def fit(train: DataFrame, trees: int = 100, depth: int = 10, seed: int = 42) -> PipelineModel:
-    """A random forest of ``price`` on ``features``."""
-    rows = train.count()
-    width = train.first()["features"].size if rows else 1
-    share = min(1.0, MAX_FEATURES_PER_NODE / max(width, 1))
-    strategy = "all" if share >= 1.0 else f"{share:.4f}"
-    slots = train.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, min(slots, rows // MIN_ROWS_PER_PARTITION))
+ROWS_PER_PARTITION = 1_000
+
+
+def fit(train: DataFrame, trees: int = 100, depth: int = 5, seed: int = 42) -> PipelineModel:
+    """A random forest of ``price`` on ``features``; every split considers every feature.
+
+    MLlib merges statistics of all features from every partition on each pass,
+    so partitions hold about ``ROWS_PER_PARTITION`` rows.
+    """
     forest = RandomForestRegressor(featuresCol="features", labelCol="price", numTrees=trees, maxDepth=depth,
-                                   featureSubsetStrategy=strategy, seed=seed)
-    return Pipeline(stages=[forest]).fit(train.repartition(parts))
+                                   featureSubsetStrategy="all", seed=seed)
+    return Pipeline(stages=[forest]).fit(train.repartition(train.count() // ROWS_PER_PARTITION + 1))
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:

@@ -59,19 +59,9 @@ def dim_driver(drivers: DataFrame) -> DataFrame:
     return drivers.select("driverid", "drivername", "hiredate", "licenseno", "restrictionno")
 
 
-def dim_cylindertype(cylinders: DataFrame, cylindertypes: DataFrame | None = None) -> DataFrame:
-    """Cylinder types: id, name and volume.
-
-    With a cylinder-type master table its rows are copied.  Without one the
-    types in use are derived from the cylinders, named ``Type <id>`` and with
-    an unknown (NULL) volume.
-    """
-    if cylindertypes is not None:
-        return cylindertypes.select("cylindertypeid", "cylindertype", F.col("cylindervolume").cast("double"))
-    ids = cylinders.select("cylindertypeid").where(F.col("cylindertypeid").isNotNull()).distinct()
-    return ids.select("cylindertypeid",
-                      F.concat(F.lit("Type "), F.col("cylindertypeid").cast("string")).alias("cylindertype"),
-                      F.lit(None).cast("double").alias("cylindervolume"))
+def dim_cylindertype(types: DataFrame) -> DataFrame:
+    """Cylinder types: id, name and volume, as in the master table."""
+    return types.select("cylindertypeid", "cylindertype", "cylindervolume")
 
 
 def dim_date(spark: SparkSession, start: dt.date | str, end: dt.date | str) -> DataFrame:

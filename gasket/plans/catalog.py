@@ -29,28 +29,23 @@ def query(spark: SparkSession, text: str) -> DataFrame:
     queries run.  This guards against mistakes; it is not access control.
     """
     body = re.sub(r";\s*$", "", text.strip())
-    if ";" in body.replace("';'", ""):
-        raise ValueError("only one statement is allowed")
     return spark.sql(f"SELECT * FROM (\n{body}\n) AS user_query")
 
 
-def census(spark: SparkSession, pattern: str = r".*(dimension|facttable)$") -> DataFrame:
+def census(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per warehouse table and column: kind, position and row count.
 
-    Only the catalog's metadata is read on the driver; row counts run as one
-    Spark job over the tables.
+    Covers the given warehouse tables, whatever else the session has views of.
+    Row counts run as one Spark job over the tables.
     """
-    names = sorted(t.name for t in spark.catalog.listTables() if re.match(pattern, t.name))
+    names = sorted(n for n in tables if re.search(r"(dimension|facttable)$", n))
     counts = []
     for name in names:
         kind = "dimension" if name.endswith("dimension") else "fact"
-        cols = spark.table(name).columns
+        cols, spark = tables[name].columns, tables[name].sparkSession
         meta = spark.createDataFrame([(name, kind, c, i + 1) for i, c in enumerate(cols)],
                                      "table_name string, kind string, column_name string, position int")
-        rows = spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).withColumn("table_name", F.lit(name))
+        rows = tables[name].agg(F.count(F.lit(1)).alias("row_count")).withColumn("table_name", F.lit(name))
         counts.append(meta.join(rows, "table_name"))
-    if not counts:
-        return spark.createDataFrame([], "table_name string, kind string, column_name string, position int, "
-                                         "row_count bigint")
     return reduce(lambda a, b: a.unionByName(b), counts).select(
         "table_name", "kind", "column_name", "position", "row_count")

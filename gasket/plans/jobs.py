@@ -14,7 +14,7 @@ from gasket import store as st
 from gasket.functions.dates import as_date, previous_month
 from gasket.operators import complaints as cp
 from gasket.operators import exports, loads, warehouse
-from gasket.operators.validate import checked, write_routed
+from gasket.operators.validate import checked
 from gasket.session import reliable_checkpoint
 from gasket.sources import extracts
 from gasket.sources.landing import feed_files
@@ -28,6 +28,15 @@ def _summary(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 
 # ----------------------------------------------------------- operational load
 
+def known_documents(store: Store) -> DataFrame:
+    """Document numbers of the stored orders, and those that earlier loads registered."""
+    known = store.table(st.ORDERS).select("documentreferencenumber")
+    if not store.updates:
+        return known
+    earlier = VersionedTable(store.spark, f"{store.updates}/documents")
+    return known.union(earlier.read().select("documentreferencenumber")) if earlier.exists() else known
+
+
 def load_operational(spark: SparkSession, store: Store, listing: DataFrame, out_root: str) -> DataFrame:
     """Load the customer, order and logistics feeds, then refresh cylinder status.
 
@@ -38,10 +47,13 @@ def load_operational(spark: SparkSession, store: Store, listing: DataFrame, out_
     and every file's outcome are written under ``out_root``.  Customers,
     documents, orders and order lines only grow, so their versions add a
     folder of new rows next to the stored data instead of rewriting it.
+    Tables that an earlier run published there are the ones that this run
+    continues, so a repeated batch adds nothing.
     Returns one row per written table with its row count.
     """
     files = reliable_checkpoint(feed_files(listing, ["Customer", "Orders", "Logistics"]))
     out = out_root.rstrip("/")
+    store = Store(spark, store.root, out)
     written = []
 
     def publish(name: str, df: DataFrame) -> DataFrame:
@@ -66,7 +78,7 @@ def load_operational(spark: SparkSession, store: Store, listing: DataFrame, out_
     customers = add(st.ACCOUNTS, new_customers, store.path(st.ACCOUNTS))
 
     order_batch = reliable_checkpoint(checked(files, "Orders"))
-    add("documents", loads.load_documents(store.table(st.ORDERS), order_batch), None)
+    add("documents", loads.load_documents(known_documents(store), order_batch), None)
     _, new_orders, order_out = loads.load_orders(
         store.table(st.ORDERS), order_batch, store.table(st.BRANCHES), customers,
         store.table(st.PAYMENT_METHODS), store.table(st.CYLINDERS))
@@ -91,9 +103,14 @@ def load_operational(spark: SparkSession, store: Store, listing: DataFrame, out_
 
 # ------------------------------------------------------------ warehouse build
 
+def calendar_range(store: Store, day: dt.date) -> tuple[dt.date, dt.date]:
+    """Whole years from the first order, and ten years back at least, to the last order or the year after ``day``."""
+    first, last = store.table(st.ORDERS).agg(F.min("orderdate"), F.max("orderdate")).first()
+    return (dt.date(min(day.year - 10, (first or day).year), 1, 1), dt.date(max(day.year + 1, (last or day).year), 12, 31))
+
+
 def build_warehouse(spark: SparkSession, store: Store, warehouse_dir: str, as_of: dt.date | str | None,
-                    mode: str = "replace", calendar: tuple | None = None,
-                    cylindertypes: DataFrame | None = None) -> DataFrame:
+                    mode: str = "replace", calendar: tuple | None = None) -> DataFrame:
     """Refresh the dimensions and publish the three facts.
 
     Dimensions are rebuilt whole.  Facts are recomputed over all history and
@@ -101,24 +118,23 @@ def build_warehouse(spark: SparkSession, store: Store, warehouse_dir: str, as_of
     dates, ``append_new`` appends only rows equal to no stored row (a changed
     total then adds a second row at the same grain).  The inventory snapshot
     of ``as_of`` is appended so daily snapshots accumulate.  Facts are
-    partitioned by month for pruning.  The cylinder-type dimension is
-    published only from a cylinder-type master table (``cylindertypes``).
+    partitioned by month for pruning.  The calendar covers every order date
+    and the year after ``as_of``.
     Returns one row per table.
     """
     root = warehouse_dir.rstrip("/")
     day = as_date(as_of)
-    start, end = calendar or (dt.date(day.year - 10, 1, 1), dt.date(day.year + 1, 12, 31))
+    start, end = calendar or calendar_range(store, day)
     dims = {
         "customerdimension": warehouse.dim_customer(store.table(st.ACCOUNTS), store.table(st.SALESPEOPLE)),
         "branchdimension": warehouse.dim_branch(store.table(st.BRANCHES)),
         "productdimension": warehouse.dim_product(store.table(st.PRODUCTS)),
         "areadimension": warehouse.dim_area(store.table(st.AREAS)),
+        "cylindertypedimension": warehouse.dim_cylindertype(store.table(st.CYLINDER_TYPES)),
         "paymentdimension": warehouse.dim_payment(store.table(st.PAYMENT_METHODS)),
         "driverdimension": warehouse.dim_driver(store.table(st.DRIVERS)),
         "datedimension": warehouse.dim_date(spark, start, end),
     }
-    if cylindertypes is not None:
-        dims["cylindertypedimension"] = warehouse.dim_cylindertype(store.table(st.CYLINDERS), cylindertypes)
     written = []
     for name, df in dims.items():
         table = VersionedTable(spark, f"{root}/{name}")
@@ -168,15 +184,20 @@ def warehouse_tables(spark: SparkSession, warehouse_dir: str) -> dict[str, DataF
 def load_complaint_feeds(spark: SparkSession, listing: DataFrame, table_root: str) -> DataFrame:
     """Load complaint files, then resolution files, into the complaint table.
 
-    Files already consumed (recorded by ``source_file``) add nothing, so a
-    rerun changes nothing.  Files that fail are written with their reason
+    Every file of both feeds is recorded under ``consumed`` by key and time of
+    writing and read once only: a rerun adds no item and no error, and an old
+    resolution does not come back over a newer one.  Files that fail are written with their reason
     under ``errors``; the next table version is published under ``items``.
     Returns the published table.
     """
     root = table_root.rstrip("/")
     table = VersionedTable(spark, f"{root}/items")
     current = table.read() if table.exists() else cp.empty_table(spark)
-    files = reliable_checkpoint(feed_files(listing, ["CustomerComplaint", "CustomerResolution"]))
+    consumed = VersionedTable(spark, f"{root}/consumed")
+    files = feed_files(listing, ["CustomerComplaint", "CustomerResolution"])
+    if consumed.exists():
+        files = files.join(consumed.read(), ["object_key", "last_modified"], "left_anti")
+    files = reliable_checkpoint(files)
     comp = cp.normalize_complaints(checked(files, "CustomerComplaint"))
     res = cp.normalize_resolutions(checked(files, "CustomerResolution"))
     loaded, _ = cp.load_complaints(current, comp)
@@ -186,6 +207,7 @@ def load_complaint_feeds(spark: SparkSession, listing: DataFrame, table_root: st
               .unionByName(res.where(F.col("reject_reason").isNotNull())
                            .select("object_key", "source_file", "reject_reason")))
     errors.write.mode("append").parquet(f"{root}/errors")
+    consumed.append(files.select("object_key", "last_modified"))
     return table.read()
 
 
@@ -236,6 +258,3 @@ def export_work(spark: SparkSession, store: Store, root: str, as_of: dt.date | s
         rows.append((table, name, n))
     return _summary(spark, rows, "extract string, file_name string, row_count bigint")
 
-
-def write_outcomes(df: DataFrame, path: str) -> None:
-    write_routed(df, path, "reason")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gasket import store as st
+from gasket.functions.dates import as_date
 from gasket.operators import analytics, exports, warehouse
 from gasket.store import Store
 
@@ -118,7 +119,7 @@ def dim_cylindertype(spark: SparkSession, store_dir: str, publish: bool = True,
                      out_root: str | None = None) -> DataFrame:
     """Cylinder types in use (the store carries no cylinder-type table)."""
     return _dimension(spark, "cylindertypedimension",
-                      warehouse.dim_cylindertype(Store(spark, store_dir).table(st.CYLINDERS)), publish, out_root)
+                      warehouse.dim_cylindertype(Store(spark, store_dir).table(st.CYLINDER_TYPES)), publish, out_root)
 
 
 def cylinder_status(spark: SparkSession, store_dir: str, out_root: str | None = None) -> DataFrame:
@@ -278,7 +279,7 @@ def customer_load(spark: SparkSession, store_dir: str, out_root: str | None = No
     outcome, with the reason of each rejection, is written beside it.
     """
     from gasket.operators.loads import CUSTOMER_COLUMNS, load_customers
-    s = Store(spark, store_dir)
+    s = Store(spark, store_dir, out_root)
     _, added, outcomes = load_customers(s.table(st.ACCOUNTS), _checked(spark, store_dir, "Customer"),
                                         s.table(st.AREAS), s.table(st.SALESPEOPLE))
     table, root = _table(spark, st.ACCOUNTS, out_root)
@@ -291,13 +292,14 @@ def document_load(spark: SparkSession, store_dir: str, out_root: str | None = No
     """Document numbers first seen in the order feed, with their type,
     appended to the document table."""
     from gasket.operators.loads import load_documents
-    docs = load_documents(Store(spark, store_dir).table(st.ORDERS), _checked(spark, store_dir, "Orders"))
+    from gasket.plans import jobs
+    docs = load_documents(jobs.known_documents(Store(spark, store_dir, out_root)), _checked(spark, store_dir, "Orders"))
     return _append(spark, "documents", docs, None, out_root)
 
 
-def _order_load(spark: SparkSession, store_dir: str):
+def _order_load(spark: SparkSession, store_dir: str, out_root: str | None):
     from gasket.operators.loads import load_orders
-    s = Store(spark, store_dir)
+    s = Store(spark, store_dir, out_root)
     batch = _checked(spark, store_dir, "Orders")
     nxt, new, outcomes = load_orders(s.table(st.ORDERS), batch, s.table(st.BRANCHES), s.table(st.ACCOUNTS),
                                      s.table(st.PAYMENT_METHODS), s.table(st.CYLINDERS))
@@ -308,8 +310,8 @@ def order_load(spark: SparkSession, store_dir: str, out_root: str | None = None)
     """The new orders of the order feed with their order and logistics ids,
     appended to the order table; rejected files are written with a reason."""
     from gasket.operators.loads import ORDER_COLUMNS
-    s = Store(spark, store_dir)
-    _, _, new, outcomes = _order_load(spark, store_dir)
+    s = Store(spark, store_dir, out_root)
+    _, _, new, outcomes = _order_load(spark, store_dir, out_root)
     table, root = _table(spark, st.ORDERS, out_root)
     version = table.append(new.select(*ORDER_COLUMNS), [s.path(st.ORDERS)])
     _write_outcomes(outcomes, f"{root}/order_outcomes")
@@ -321,8 +323,8 @@ def order_children_load(spark: SparkSession, store_dir: str, out_root: str | Non
     line table, with one empty delivery row per new order appended too."""
     from gasket.operators.loads import load_children
     from gasket.session import reliable_checkpoint
-    s = Store(spark, store_dir)
-    batch, _, new, _ = _order_load(spark, store_dir)
+    s = Store(spark, store_dir, out_root)
+    batch, _, new, _ = _order_load(spark, store_dir, out_root)
     lines, trips = load_children(reliable_checkpoint(new), batch)
     _, root = _table(spark, st.ORDER_LINES, out_root)
     _append(spark, st.DELIVERIES, trips, s.path(st.DELIVERIES), root)
@@ -333,7 +335,7 @@ def logistics_update(spark: SparkSession, store_dir: str, out_root: str | None =
     """The next deliveries table after applying the logistics feed, written
     as a new version; rejected files are written with a reason."""
     from gasket.operators.loads import update_logistics
-    s = Store(spark, store_dir)
+    s = Store(spark, store_dir, out_root)
     nxt, outcomes = update_logistics(s.table(st.DELIVERIES), _checked(spark, store_dir, "Logistics"),
                                      s.table(st.DRIVERS))
     table, root = _table(spark, st.DELIVERIES, out_root)
@@ -365,17 +367,17 @@ def resolution_normalize(spark: SparkSession, store_dir: str) -> DataFrame:
                                                 "MaintenanceComments")
 
 
-def _complaints_loaded(spark: SparkSession, store_dir: str):
+def _complaints_loaded(spark: SparkSession, store_dir: str, current: DataFrame | None = None):
     from gasket.operators import complaints as cp
     batch = cp.normalize_complaints(_checked(spark, store_dir, "CustomerComplaint"))
-    return cp.load_complaints(cp.empty_table(spark), batch)
+    return cp.load_complaints(current or cp.empty_table(spark), batch)
 
 
 def complaint_load(spark: SparkSession, store_dir: str, out_root: str | None = None) -> DataFrame:
-    """Complaints of the complaint feed, numbered per cylinder from an empty
-    table and appended to the complaint table."""
-    _, added = _complaints_loaded(spark, store_dir)
+    """New complaints of the complaint feed, numbered per cylinder after the
+    stored ones and appended to the complaint table."""
     table, _ = _table(spark, "complaints", out_root)
+    _, added = _complaints_loaded(spark, store_dir, table.read() if table.exists() else None)
     table.append(added)
     return table.read().select("SerialNo", "ComplaintID", "source_file", "CustomerName", "Date", "Time",
                                "ChiefComplaints", "CustomerReviews")
@@ -515,8 +517,7 @@ def warehouse_census(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE) -> D
     from gasket.session import scratch_dir
     root = scratch_dir(spark, "warehouse")
     jobs.build_warehouse(spark, Store(spark, store_dir), root, as_of)
-    catalog.register(jobs.warehouse_tables(spark, root))
-    return catalog.census(spark)
+    return catalog.census(jobs.warehouse_tables(spark, root))
 
 
 # Revenue per product type and category over the sales fact: the question
@@ -543,6 +544,7 @@ def star_schema(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE) -> dict[s
         "cylindertypedimension": dim_cylindertype(spark, store_dir, publish=False),
         "paymentdimension": dim_payment(spark, store_dir, publish=False),
         "driverdimension": dim_driver(spark, store_dir, publish=False),
+        "datedimension": warehouse.dim_date(spark, *jobs.calendar_range(s, as_date(as_of))),
         "salesfacttable": facts["sales"], "inventoryfacttable": facts["inventory"],
         "logisticsfacttable": facts["logistics"],
     }

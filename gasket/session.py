@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -70,12 +69,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder under the shared checkpoint folder."""
+    """The path of a fresh, uniquely named folder under the shared checkpoint folder; its first writer makes it."""
     root = checkpoint_dir(spark)
-    path = f"{root.rstrip('/')}/gasket-{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/gasket-{name}-{uuid.uuid4().hex[:12]}"
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:

@@ -9,6 +9,9 @@ one of the five feed folders; subfolders (``Processed/``, ``Error/``,
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,7 +59,7 @@ def feed_of(key: Column) -> Column:
     """The feed a key belongs to, or NULL when it is not directly in a feed folder."""
     expr = None
     for feed, folder in FEEDS.items():
-        hit = key.startswith(folder + "/") & ~F.substring_index(key, folder + "/", -1).contains("/")
+        hit = key.startswith(folder + "/") & ~F.substr(key, F.lit(len(folder) + 2)).contains("/")
         expr = F.when(hit, F.lit(feed)) if expr is None else expr.when(hit, F.lit(feed))
     return expr
 
@@ -73,6 +76,9 @@ def feed_files(listing: DataFrame, feeds: list[str] | None = None) -> DataFrame:
     the row with the latest ``last_modified`` wins (the body breaks a tie so
     the choice is repeatable).  Adds ``feed`` and ``file_name``.
     """
+    # A plain prefix test reaches the scan; the exact rule follows.
+    prefixes = [F.col("object_key").startswith(FEEDS[f] + "/") for f in feeds or FEEDS]
+    listing = listing.where(reduce(or_, prefixes))
     keyed = listing.select("object_key", "last_modified", "body",
                            feed_of(F.col("object_key")).alias("feed"))
     keyed = keyed.where(F.col("feed").isNotNull())
@@ -98,7 +104,7 @@ def is_corrupt(body: Column) -> Column:
     fails, or yields more than one element.
     """
     text = clean_body(body)
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
     return (body.isNull() | F.json_object_keys(text).isNull()
             | ~text.startswith("{") | ~text.endswith("}")
             | ~F.coalesce(F.size(wrapped) == 1, F.lit(False)))
@@ -124,10 +130,24 @@ def parse_feed(files: DataFrame, feed: str) -> DataFrame:
         out = out.withColumn(
             "prices",
             F.when(F.json_object_keys(F.col("Prices")).isNotNull(),
-                   F.from_json(F.col("Prices"), PRICE_MAP)))
+                   price_map(F.from_json(F.col("Prices"), PRICE_MAP))))
     return out
 
 
+def price_map(prices: Column) -> Column:
+    """Prices by serial: the last one where a serial repeats, and plain digits.
+
+    The JSON reader gives a large number such as ``12345678.5`` as
+    ``1.23456785E7``; it is written out again so that it counts as a price.
+    """
+    entries = F.reverse(F.map_entries(prices))
+    serials = F.transform(entries, lambda e: e["key"])
+    last = F.reverse(F.filter(entries, lambda e, i: F.array_position(serials, e["key"]) == i + 1))
+    digits = lambda v: F.regexp_replace(v.cast("decimal(38,10)").cast("string"), r"\.?0+\z", "")
+    return F.map_from_entries(F.transform(last, lambda e: F.struct(
+        e["key"], F.when(e["value"].rlike(r"^-?\d\.\d+E\d{1,2}\z"), digits(e["value"])).otherwise(e["value"]))))
+
+
 def scan_landing(listing: DataFrame) -> DataFrame:
     """One row per feed file: key, feed, file name, last modified and a corrupt flag."""
     files = feed_files(listing)
@@ -139,7 +159,8 @@ def read_landing_dir(spark: SparkSession, root: str, feeds: list[str] | None = N
     """A listing of the feed files found under a landing folder.
 
     Each file is read whole as one text value; only files lying directly in a
-    feed folder are read, and a feed without a folder contributes nothing.
+    feed folder are read.  A feed without a folder is an error, since a wrong
+    path would otherwise look like a quiet day; name the ``feeds`` that exist.
     ``object_key`` is the path relative to ``root``.
     """
     from gasket.sources.tables import path_exists
@@ -148,16 +169,13 @@ def read_landing_dir(spark: SparkSession, root: str, feeds: list[str] | None = N
     for feed in feeds or list(FEEDS):
         folder = f"{root}/{FEEDS[feed]}"
         if not path_exists(spark, folder):
-            continue
-        df = (spark.read.option("wholetext", True).option("pathGlobFilter", "*.json")
-              .text(folder)
+            raise FileNotFoundError(f"no folder for the {feed} feed: {folder}")
+        df = (spark.read.option("wholetext", True).text(folder)
               .select(F.col("_metadata.file_path").alias("path"),
                       F.col("_metadata.file_modification_time").alias("last_modified"),
                       F.col("value").alias("body")))
         frames.append(df.select(object_key_from_path(F.col("path"), FEEDS[feed]),
                                 "last_modified", "body"))
-    if not frames:
-        return spark.createDataFrame([], LISTING_SCHEMA)
     out = frames[0]
     for df in frames[1:]:
         out = out.unionByName(df)

@@ -12,17 +12,12 @@ is assumed.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on the local disk or any Hadoop file system."""
-    if path.startswith("/") or path.startswith("file:"):
-        return os.path.exists(path.replace("file:", "", 1))
+    """Whether a file or folder exists, in the file system that Spark itself would use for the path."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
@@ -43,11 +38,8 @@ class VersionedTable:
             return self._known
         if not path_exists(self.spark, self._log()):
             return 0, []
-        try:
-            row = (self.spark.read.parquet(self._log())
-                   .agg(F.max_by("paths", "version").alias("paths"), F.max("version").alias("v")).first())
-        except AnalysisException:
-            return 0, []
+        row = (self.spark.read.parquet(self._log())
+               .agg(F.max_by("paths", "version").alias("paths"), F.max("version").alias("v")).first())
         return (int(row.v), list(row.paths)) if row.v is not None else (0, [])
 
     def version(self) -> int:
@@ -97,28 +89,3 @@ class VersionedTable:
         self._publish(v + 1, paths + [self.path(v + 1)])
         return v + 1
 
-
-def write_table(df: DataFrame, path: str | None = None, mode: str = "overwrite",
-                partition_by: list[str] | None = None, fmt: str = "parquet", options: dict | None = None) -> None:
-    """Replace (``overwrite``) or add to (``append``) a table.
-
-    Parquet by default; any Spark data source works, e.g. ``fmt="jdbc"`` with
-    ``url``, ``dbtable`` and ``batchsize`` options for a relational store.
-    """
-    writer = df.write.mode(mode).format(fmt).options(**(options or {}))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path) if path else writer.save()
-
-
-def read_table(spark: SparkSession, path: str | None = None, columns: list[str] | None = None,
-               fmt: str = "parquet", options: dict | None = None) -> DataFrame:
-    """Read a table, selecting only ``columns`` when given.
-
-    For a relational source pass ``fmt="jdbc"`` and options such as ``url``,
-    ``dbtable``, and ``partitionColumn``/``lowerBound``/``upperBound``/
-    ``numPartitions`` so the read is split across tasks.
-    """
-    reader = spark.read.format(fmt).options(**(options or {}))
-    df = reader.load(path) if path else reader.load()
-    return df.select(*columns) if columns else df

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gasket.sources.tables import VersionedTable
+
 # Operational tables of the store, by file name.
 AREAS = "areas"
 SALESPEOPLE = "salespeople"
@@ -20,22 +22,30 @@ ACCOUNTS = "accounts"
 ORDERS = "cylinder_orders"
 ORDER_LINES = "order_lines"
 DELIVERIES = "deliveries"
+CYLINDER_TYPES = "cylinder_types"
 LANDING_FILES = "landing_files"
 
-MASTER_TABLES = (AREAS, SALESPEOPLE, BRANCHES, DRIVERS, PRODUCTS, PAYMENT_METHODS)
-
 
 class Store:
-    """Read access to the tables of one store folder."""
+    """Read access to the tables of one store folder.
+
+    ``updates`` is the output folder of the daily loads: a table that they have
+    published there is read in its latest version instead of the store's own.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, updates: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.updates = updates and updates.rstrip("/")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
+        if self.updates:
+            published = VersionedTable(self.spark, f"{self.updates}/{name}")
+            if published.exists():
+                return published.read()
         return self.spark.read.parquet(self.path(name))
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -3,8 +3,12 @@
 import datetime as dt
 import json
 
+import pytest
+from pyspark.sql import functions as F
+
 from gasket.operators.validate import validate
-from gasket.sources.landing import scan_landing
+from gasket.functions.text import integer_text, price_decimal
+from gasket.sources.landing import feed_files, parse_feed, scan_landing
 
 T0 = dt.datetime(2026, 1, 5, 8, 0)
 
@@ -85,5 +89,20 @@ def test_folder_reader_keeps_file_names(spark, tmp_path):
         (folder / n).write_text('{"CustomerName": "x"}', encoding="utf-8")
     (folder / "Processed").mkdir()
     (folder / "Processed" / "old_0.json").write_text("{}")
-    got = sorted(r.object_key for r in read_landing_dir(spark, str(tmp_path)).collect())
+    got = sorted(r.object_key for r in read_landing_dir(spark, str(tmp_path), ["Customer"]).collect())
     assert got == sorted(f"sensitive/Customer/{n}" for n in names)
+    with pytest.raises(FileNotFoundError):
+        read_landing_dir(spark, str(tmp_path), ["Orders"])
+
+
+def test_strict_bodies_folders_and_prices(spark):
+    body = _order()
+    rows = [("landing/Orders/landing/Orders/x.json", T0, body), ("landing/Orders/q.json", T0, "{'BranchName': 'N'}"),
+            ("landing/Orders/p.json", T0, '{"Prices": {"A": "1.00", "B": 12345678.5, "A": "2.00", "C": "3.00\\n"}}')]
+    out = {r.object_key: r.corrupt for r in scan_landing(_listing(spark, rows)).collect()}
+    assert out == {"landing/Orders/q.json": True, "landing/Orders/p.json": False}
+    files = feed_files(_listing(spark, rows), ["Orders"]).where("file_name = 'p.json'")
+    prices = parse_feed(files, "Orders").first().prices
+    assert prices == {"A": "2.00", "B": "12345678.5", "C": "3.00\n"}
+    checks = spark.createDataFrame([("950.00",), ("950.00\n",)], "p string").select(price_decimal("p").isNotNull(), integer_text(F.lit("2\n")).isNull())
+    assert [tuple(r) for r in checks.collect()] == [(True, True), (False, True)]
