@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import accumulate, compress
 from zlib import crc32
 
@@ -39,24 +39,36 @@ def _spans(flags: list[bool]) -> list[tuple[int, int]]:
     return [(int(a), int(b) - 1) for a, b in edges.reshape(-1, 2)]
 
 
+class _Codes(dict):
+    """Two characters for each word of the phrases, from alphabets of their own.
+
+    A node of the automaton is left by searching its edges one by one, so few
+    symbols after each other are much faster than one symbol for each word.
+    """
+
+    def __missing__(self, word: bytes) -> str:
+        code = self[word] = chr(0x10001 + len(self) // 256) + chr(len(self) % 256)
+        return code
+
+
 def _locate(length: int):
     """Find every occurrence of a shard's repeated phrases with one automaton, and cut them out."""
     def cut(texts: list[bytes], phrases: list[tuple[int, int, int]]) -> list[tuple]:
-        words = [t.split() for t in texts]
-        numbers: dict[bytes, int] = defaultdict(lambda: len(numbers) + 1)
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+        words, codes = [t.split() for t in texts], _Codes()
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for row, first, last in phrases:
             phrase = words[row][first:last + length]
-            automaton.add_word(tuple(map(numbers.__getitem__, phrase)), len(phrase))
+            automaton.add_word("".join(map(codes.__getitem__, phrase)), len(phrase))
         automaton.make_automaton()
         out = []
         for text, own in zip(texts, words):
             depth = [0] * (len(own) + 1)
             hit = False
-            for end, size in automaton.iter(tuple(numbers.get(w, 0) for w in own)) if phrases and len(own) >= length else ():
-                depth[end + 1 - size] += 1
-                depth[end + 1] -= 1
-                hit = True
+            if phrases and len(own) >= length:
+                for end, size in automaton.iter("".join([codes.get(w, "\U00010000\0") for w in own])):
+                    depth[end // 2 + 1 - size] += 1
+                    depth[end // 2 + 1] -= 1
+                    hit = True
             if hit:
                 keep = [not d for d in accumulate(depth[:-1])]
                 text = b"".join(compress(_WITH_SPACE(text.lstrip(b" \t\n\r\x0b\f")), keep))
