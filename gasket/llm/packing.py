@@ -52,16 +52,15 @@ def pieces(docs: DataFrame, window: int = WINDOW, end_id: int = END, tokenizer:
 def nonnegative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """``x >= 0`` that minimises ``|a x - b|``, by the active-set method of Lawson and Hanson."""
     x, active = np.zeros(a.shape[1]), np.zeros(a.shape[1], bool)
-    gram, goal = a.T @ a, a.T @ b
-    tolerance = 1e-9 * max(1.0, np.abs(goal).max(initial=0))
+    tolerance = 1e-9 * max(1.0, np.abs(a.T @ b).max(initial=0))
     for _ in range(3 * a.shape[0]):
-        slope = np.where(active, -np.inf, goal - gram @ x)
+        slope = np.where(active, -np.inf, a.T @ (b - a @ x))
         if slope.max(initial=-np.inf) <= tolerance:
             break
         active[slope.argmax()] = True
         while True:
             on = np.flatnonzero(active)
-            best = np.linalg.lstsq(gram[np.ix_(on, on)], goal[on], rcond=None)[0]
+            best = np.linalg.lstsq(a[:, on].T @ a[:, on], a[:, on].T @ b, rcond=None)[0]
             if (best > 0).all():
                 x[:] = 0
                 x[on] = best
