@@ -32,12 +32,6 @@ def revenue_by_date(sales: DataFrame) -> DataFrame:
     return totals.orderBy(F.col("dateid").desc())
 
 
-def ordered(df: DataFrame, by: str, ascending: bool = True, tie: str | None = None) -> DataFrame:
-    """Sort a report by one column, NULLs last, with an optional tie-break column."""
-    first = F.col(by).asc_nulls_last() if ascending else F.col(by).desc_nulls_last()
-    return df.orderBy(first, *([F.col(tie).asc()] if tie else []))
-
-
 def preview(df: DataFrame, order: list[str] = SALES_KEYS, n: int = 5) -> DataFrame:
     """The first ``n`` rows in ``order`` (a top-n, not a full sort)."""
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n)
@@ -98,17 +92,18 @@ def describe(frames: list[tuple[DataFrame, list[str]]], exact: bool = True,
                 aggs.append(F.percentile_approx(v, QUARTILES, accuracy).alias(f"{m}__q"))
         summary = df.agg(*aggs)
         counts = summary.first() if exact else None
+        per_measure = []
         for m in measures:
             if exact:
-                q25, q50, q75 = exact_quantiles(df, m, n=counts[f"{m}__count"])
-                qs = [F.lit(q25).cast("double"), F.lit(q50).cast("double"), F.lit(q75).cast("double")]
+                qs = [F.lit(q).cast("double") for q in exact_quantiles(df, m, n=counts[f"{m}__count"])]
             else:
                 qs = [F.col(f"{m}__q")[i].cast("double") for i in range(3)]
-            rows.append(summary.select(
+            per_measure.append(F.struct(
                 F.lit(m).alias("measure"), F.col(f"{m}__count").alias("count"),
                 F.col(f"{m}__mean").alias("mean"),
                 F.col(f"{m}__std").alias("std"), F.col(f"{m}__min").alias("min"),
                 qs[0].alias("q25"), qs[1].alias("q50"), qs[2].alias("q75"), F.col(f"{m}__max").alias("max")))
+        rows.append(summary.select(F.inline(F.array(*per_measure))))  # the one summary row becomes a row per measure
     return reduce(lambda a, b: a.unionByName(b), rows)
 
 
@@ -123,7 +118,7 @@ def branch_monthly_sales(sales: DataFrame, branches: DataFrame) -> DataFrame:
 
 
 def driver_turnaround(deliveries: DataFrame, drivers: DataFrame) -> DataFrame:
-    """Per driver and delivery month: deliveries, returns, still out, and mean days out.
+    """Per driver and delivery month: deliveries, returns, deliveries not yet picked up, and mean days out.
 
     Days out run from delivery to pickup for returned cylinders; a pickup
     dated before its delivery counts with its negative days, as recorded.
@@ -133,10 +128,10 @@ def driver_turnaround(deliveries: DataFrame, drivers: DataFrame) -> DataFrame:
     back = F.col("pickupdate").isNotNull()
     monthly = (trips.groupBy((F.year("deliverydate") * 100 + F.month("deliverydate")).alias("month"), "driverid")
                .agg(F.count(F.lit(1)).alias("delivered"), F.count_if(back).alias("returned"),
-                    F.count_if(~back).alias("still_out"),
+                    F.count_if(~back).alias("open_deliveries"),
                     F.avg(F.when(back, F.datediff("pickupdate", "deliverydate"))).cast("double").alias("avg_days_out")))
     return (monthly.join(drv, "driverid", "left")
-            .select("month", "driverid", "drivername", "delivered", "returned", "still_out", "avg_days_out")
+            .select("month", "driverid", "drivername", "delivered", "returned", "open_deliveries", "avg_days_out")
             .orderBy("month", "driverid"))
 
 
@@ -152,7 +147,7 @@ def overdue_cylinders(order_lines: DataFrame, orders: DataFrame, deliveries: Dat
              .join(orders.select("orderid", "customerid", "logisticsid"), "orderid")
              .join(out.select("logisticsid", "deliverydate"), "logisticsid"))
     per = (lines.groupBy("customerid")
-           .agg(F.count(F.lit(1)).alias("open_cylinders"), F.min("deliverydate").alias("oldest_delivery")))
+           .agg(F.count_distinct("serialno").alias("open_cylinders"),F.min("deliverydate").alias("oldest_delivery")))
     per = per.withColumn("max_days_out", F.datediff(F.lit(day), F.col("oldest_delivery")))
     cust = accounts.select("customerid", "customername")
     return (per.join(cust, "customerid", "left")

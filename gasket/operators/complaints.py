@@ -137,10 +137,6 @@ def find(items: DataFrame, serial: str, complaint_id: int) -> DataFrame:
     return items.where((F.col("SerialNo") == F.lit(serial)) & (F.col("ComplaintID") == F.lit(complaint_id)))
 
 
-def find_many(items: DataFrame, keys: DataFrame) -> DataFrame:
-    """Items whose ``(SerialNo, ComplaintID)`` appears in a table of keys."""
-    return items.join(keys.select(*KEY), KEY, "left_semi")
-
 
 def query_item(items: DataFrame, serial: str, attributes: list[str]) -> DataFrame:
     """All items of one cylinder with the chosen attributes, by ascending id.

@@ -9,8 +9,6 @@ key is not yet stored.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -133,7 +131,7 @@ def load_orders(orders: DataFrame, batch: DataFrame, branches: DataFrame, accoun
     first = pick(candidates, ORDER_KEY, FILE_ORDER, keep="first")
     fresh = first.join(orders.select(*ORDER_KEY), ORDER_KEY, "left_anti")
     ranked = assign_ids(fresh, FILE_ORDER, 0, "_rank")
-    max_order, max_trip = _max_id(orders, "orderid"), _max_id(orders, "logisticsid")
+    max_order, max_trip = (n or 0 for n in orders.agg(F.max("orderid"), F.max("logisticsid")).first())
     new = ranked.select((F.col("_rank") + max_order + 1).alias("orderid"), "branchid", "customerid",
                         "documentreferencenumber", "orderdate",
                         (F.col("_rank") + max_trip + 1).alias("logisticsid"), "paymentid", "object_key")
@@ -178,7 +176,3 @@ def update_logistics(deliveries: DataFrame, batch: DataFrame, drivers: DataFrame
     applied = last.join(deliveries.select("logisticsid"), "logisticsid", "left_semi").select("object_key")
     outcomes = _outcomes(resolved, applied)
     return nxt, outcomes
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

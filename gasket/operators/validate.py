@@ -6,8 +6,6 @@ integer and price formats.  No master data is consulted here.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +18,6 @@ CUSTOMER_TYPES = ["Direct Customer", "Dealer"]
 PAYMENT_TYPES = ["Cash", "GCash", "Credit Card", "Debit Card"]
 DOCUMENT_TYPES = ["DeliveryReceipt", "SalesInvoice"]
 REPLACEMENT_ANSWERS = ["Yes", "No"]
-CHIEF_COMPLAINTS = ["Gauge", "Odor", "Leak", "Corrosion", "Dents/Damage", "Clogged", "Unusual Noise", "Others"]
 
 REQUIRED = {
     "Customer": ["CustomerName", "CustomerType", "CustomerAddress", "AreaRegion", "AreaProvince",
@@ -79,13 +76,10 @@ def checked(files: DataFrame, feed: str) -> DataFrame:
 
 
 def validate(listing: DataFrame) -> DataFrame:
-    """Every feed file with ``valid`` and ``reason``."""
-    files = feed_files(listing)
-    parts = [checked(files, feed).select("object_key", F.lit(feed).alias("feed"),
-                                         F.col("reject_reason").isNull().alias("valid"),
-                                         F.col("reject_reason").alias("reason"))
-             for feed in FEEDS]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    """Every feed file with ``valid`` and ``reason``, in one pass over the listing."""
+    reason = F.coalesce(*[F.when(F.col("feed") == feed, reject_reason(feed)) for feed in FEEDS])
+    return parse_feed(feed_files(listing)).select("object_key", "feed", reason.alias("reason")).select(
+        "object_key", "feed", F.col("reason").isNull().alias("valid"), "reason")
 
 
 def route(df: DataFrame, reason: str = "reject_reason") -> tuple[DataFrame, DataFrame]:

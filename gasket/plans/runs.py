@@ -299,8 +299,9 @@ def document_load(spark: SparkSession, store_dir: str, out_root: str | None = No
 
 def _order_load(spark: SparkSession, store_dir: str, out_root: str | None):
     from gasket.operators.loads import load_orders
+    from gasket.session import reliable_checkpoint
     s = Store(spark, store_dir, out_root)
-    batch = _checked(spark, store_dir, "Orders")
+    batch = reliable_checkpoint(_checked(spark, store_dir, "Orders"))  # parsed once for orders, serials and outcomes
     nxt, new, outcomes = load_orders(s.table(st.ORDERS), batch, s.table(st.BRANCHES), s.table(st.ACCOUNTS),
                                      s.table(st.PAYMENT_METHODS), s.table(st.CYLINDERS))
     return batch, nxt, new, outcomes
@@ -367,10 +368,15 @@ def resolution_normalize(spark: SparkSession, store_dir: str) -> DataFrame:
                                                 "MaintenanceComments")
 
 
-def _complaints_loaded(spark: SparkSession, store_dir: str, current: DataFrame | None = None):
+def _of_serial(records: DataFrame, serial: str | None) -> DataFrame:
+    """One cylinder's records, or all; numbers within a cylinder do not depend on other ones."""
+    return records if serial is None else records.where(F.col("SerialNo") == serial)
+
+
+def _complaints_loaded(spark: SparkSession, store_dir: str, current: DataFrame | None = None, serial: str | None = None):
     from gasket.operators import complaints as cp
     batch = cp.normalize_complaints(_checked(spark, store_dir, "CustomerComplaint"))
-    return cp.load_complaints(current or cp.empty_table(spark), batch)
+    return cp.load_complaints(current or cp.empty_table(spark), _of_serial(batch, serial))
 
 
 def complaint_load(spark: SparkSession, store_dir: str, out_root: str | None = None) -> DataFrame:
@@ -383,11 +389,11 @@ def complaint_load(spark: SparkSession, store_dir: str, out_root: str | None = N
                                "ChiefComplaints", "CustomerReviews")
 
 
-def _complaint_items(spark: SparkSession, store_dir: str):
+def _complaint_items(spark: SparkSession, store_dir: str, serial: str | None = None):
     from gasket.operators import complaints as cp
-    loaded, _ = _complaints_loaded(spark, store_dir)
+    loaded, _ = _complaints_loaded(spark, store_dir, serial=serial)
     res = cp.normalize_resolutions(_checked(spark, store_dir, "CustomerResolution"))
-    return cp.apply_resolutions(loaded, res)
+    return cp.apply_resolutions(loaded, _of_serial(res, serial))
 
 
 def resolution_upsert(spark: SparkSession, store_dir: str, out_root: str | None = None) -> DataFrame:
@@ -408,10 +414,10 @@ def resolution_upsert(spark: SparkSession, store_dir: str, out_root: str | None
     return changes
 
 
-def complaint_table(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The complaint table built from an empty start: complaints, then resolutions."""
+def complaint_table(spark: SparkSession, store_dir: str, serial: str | None = None) -> DataFrame:
+    """The complaint table built from an empty start: complaints, then resolutions (of one cylinder, if given)."""
     from gasket.operators.complaints import ITEM_COLUMNS
-    items, _ = _complaint_items(spark, store_dir)
+    items, _ = _complaint_items(spark, store_dir, serial)
     return items.select(*ITEM_COLUMNS)
 
 
@@ -423,13 +429,13 @@ def complaint_scan(spark: SparkSession, store_dir: str) -> DataFrame:
 def complaint_find(spark: SparkSession, store_dir: str, serial: str = "KX00-0000000",
                    complaint_id: int = 2) -> DataFrame:
     from gasket.operators.complaints import find
-    return find(complaint_table(spark, store_dir), serial, complaint_id)
+    return find(complaint_table(spark, store_dir, serial), serial, complaint_id)
 
 
 def complaint_query_item(spark: SparkSession, store_dir: str, serial: str = "KX00-0000000",
                          attributes: tuple = ("Date", "MaintenanceComments")) -> DataFrame:
     from gasket.operators.complaints import query_item
-    return query_item(complaint_table(spark, store_dir), serial, list(attributes))
+    return query_item(complaint_table(spark, store_dir, serial), serial, list(attributes))
 
 
 def complaint_tags_explode(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -628,7 +634,7 @@ def branch_monthly_sales(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def driver_turnaround(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Deliveries, returns, cylinders still out and mean days out per driver and month."""
+    """Deliveries, returns, deliveries not yet picked up and mean days out per driver and month."""
     s = Store(spark, store_dir)
     return analytics.driver_turnaround(s.table(st.DELIVERIES), s.table(st.DRIVERS))
 

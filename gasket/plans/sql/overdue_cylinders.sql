@@ -1,7 +1,7 @@
--- Per customer: lines delivered on or before 2025-12-16 (30 days before
+-- Per customer: cylinders delivered on or before 2025-12-16 (30 days before
 -- 2026-01-15) and not picked up, with the oldest such delivery.
 WITH per AS (
-  SELECT o.customerid, COUNT(*) AS open_cylinders, MIN(d.deliverydate) AS oldest_delivery
+  SELECT o.customerid, COUNT(DISTINCT l.serialno) AS open_cylinders, MIN(d.deliverydate) AS oldest_delivery
   FROM order_lines l
   JOIN cylinder_orders o ON l.orderid = o.orderid
   JOIN deliveries d ON o.logisticsid = d.logisticsid

@@ -117,8 +117,3 @@ def manifest(spark: SparkSession, root: str) -> DataFrame:
     found = found.where(F.length("zone") > 0)
     return (found.groupBy("zone", "dataset", "month", F.col("year").cast("int").alias("year"))
             .agg(F.min("path").alias("path")))
-
-
-def empty_typed(spark: SparkSession, fact: str) -> DataFrame:
-    schema = T._parse_datatype_string(", ".join(f"{n} {t}" for n, t in GOLD_TYPES[fact]))
-    return spark.createDataFrame([], schema)

@@ -14,8 +14,3 @@ def to_json_rows(df: DataFrame, drop_nulls: bool = False) -> DataFrame:
     """
     opts = {"ignoreNullFields": "true" if drop_nulls else "false"}
     return df.select(F.to_json(F.struct(*df.columns), opts).alias("json"))
-
-
-def write_json_rows(df: DataFrame, path: str, drop_nulls: bool = False) -> None:
-    """Write rows as JSON lines to a folder, in parallel part files."""
-    df.write.mode("overwrite").option("ignoreNullFields", "true" if drop_nulls else "false").json(path)

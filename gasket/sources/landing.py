@@ -110,23 +110,23 @@ def is_corrupt(body: Column) -> Column:
             | ~F.coalesce(F.size(wrapped) == 1, F.lit(False)))
 
 
-def parse_feed(files: DataFrame, feed: str) -> DataFrame:
-    """Parse one feed's bodies with its schema.
+def parse_feed(files: DataFrame, feed: str | None = None) -> DataFrame:
+    """Parse one feed's bodies with its schema, or those of all feeds in one pass.
 
     Keeps ``object_key``, ``file_name``, ``last_modified``, adds ``corrupt``
     and one column per schema field (NULL when the body is corrupt).  Order
     files also get ``prices``, the price object as a map, NULL unless
-    ``Prices`` is an object.
+    ``Prices`` is an object.  Without ``feed``, the column ``feed`` stays and
+    the fields of all feeds stand side by side: no two feeds share a name.
     """
-    rows = files.where(F.col("feed") == feed) if "feed" in files.columns else files
-    schema = FEED_SCHEMAS[feed]
+    rows = files.where(F.col("feed") == feed) if feed and "feed" in files.columns else files
+    kept = ["object_key", "file_name", "last_modified", *([] if feed else ["feed"])]
+    schema = T.StructType([f for name in ([feed] if feed else FEEDS) for f in FEED_SCHEMAS[name].fields])
     corrupt = is_corrupt(F.col("body"))
     parsed = F.from_json(clean_body(F.col("body")), schema)
-    out = rows.select("object_key", "file_name", "last_modified", corrupt.alias("corrupt"),
-                      F.when(~corrupt, parsed).alias("j"))
-    out = out.select("object_key", "file_name", "last_modified", "corrupt",
-                     *[F.col("j." + f.name).alias(f.name) for f in schema.fields])
-    if feed == "Orders":
+    out = rows.select(*kept, corrupt.alias("corrupt"), F.when(~corrupt, parsed).alias("j"))
+    out = out.select(*kept, "corrupt", *[F.col("j." + f.name).alias(f.name) for f in schema.fields])
+    if feed in (None, "Orders"):
         out = out.withColumn(
             "prices",
             F.when(F.json_object_keys(F.col("Prices")).isNotNull(),
@@ -163,26 +163,56 @@ def read_landing_dir(spark: SparkSession, root: str, feeds: list[str] | None = N
     path would otherwise look like a quiet day; name the ``feeds`` that exist.
     ``object_key`` is the path relative to ``root``.
     """
+    from gasket.session import scratch_dir
     from gasket.sources.tables import path_exists
-    root = root.rstrip("/")
+    root, copies = root.rstrip("/"), scratch_dir(spark, "renamed")
     frames = []
     for feed in feeds or list(FEEDS):
         folder = f"{root}/{FEEDS[feed]}"
         if not path_exists(spark, folder):
             raise FileNotFoundError(f"no folder for the {feed} feed: {folder}")
-        df = (spark.read.option("wholetext", True).text(folder)
-              .select(F.col("_metadata.file_path").alias("path"),
-                      F.col("_metadata.file_modification_time").alias("last_modified"),
-                      F.col("value").alias("body")))
-        frames.append(df.select(object_key_from_path(F.col("path"), FEEDS[feed]),
-                                "last_modified", "body"))
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df)
-    return out
+        folders = [folder]
+        if copy_hidden(spark, folder, f"{copies}/{feed}"):
+            folders.append(f"{copies}/{feed}")
+        frames.append(spark.read.option("wholetext", True).text(folders).select(*listing_columns(FEEDS[feed])))
+    return reduce(DataFrame.unionByName, frames)
+
+
+# Name of a copy that readers see: the original's time of writing in milliseconds, then its name.
+RENAMED = r"^renamed-(\d+)-(?=[_.])"
+
+
+def copy_hidden(spark: SparkSession, folder: str, target: str) -> bool:
+    """Copy the files ``_*.json`` and ``.*.json`` of a feed folder to ``target``, under names that Spark reads.
+
+    Spark's readers skip such names, but a form whose first field starts with
+    a space is saved as ``_...json``.  :func:`listing_columns` gives each copy
+    the key and time of its original.  Files copied before are left alone.
+    Returns whether ``target`` exists, that is, holds copies.
+    """
+    context = spark.sparkContext
+    fs, conf = context._jvm.org.apache.hadoop.fs, context._jsc.hadoopConfiguration()
+    source, goal = fs.Path(folder), fs.Path(target)
+    here, there = source.getFileSystem(conf), goal.getFileSystem(conf)
+    for status in here.globStatus(fs.Path(source, "[_.]*.json")) or []:
+        name = f"renamed-{status.getModificationTime()}-{status.getPath().getName()}"
+        if status.isFile() and not there.exists(fs.Path(goal, name)):
+            part = fs.Path(goal, "_" + name)  # unseen until it is whole
+            fs.FileUtil.copy(here, status.getPath(), there, part, False, True, conf)
+            there.rename(part, fs.Path(goal, name))
+    return there.exists(goal)
+
+
+def listing_columns(folder: str) -> list[Column]:
+    """``object_key``, ``last_modified`` and ``body`` of files that are read whole as text."""
+    path = F.col("_metadata.file_path")
+    original = F.regexp_extract(F.substring_index(path, "/", -1), RENAMED, 1)
+    written = F.when(original != "", F.timestamp_millis(original.try_cast("long"))).otherwise(
+        F.col("_metadata.file_modification_time"))
+    return [object_key_from_path(path, folder), written.alias("last_modified"), F.col("value").alias("body")]
 
 
 def object_key_from_path(path: Column, folder: str) -> Column:
     """``<folder>/<decoded file name>`` from a file URI."""
     name = F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
-    return F.concat(F.lit(folder + "/"), name).alias("object_key")
+    return F.concat(F.lit(folder + "/"), F.regexp_replace(name, RENAMED, "")).alias("object_key")

@@ -64,6 +64,11 @@ def test_month_filter_reaches_scan(spark, small):
     assert "LessThanOrEqual(orderdate,2025-12-31)" in text
 
 
+def test_landing_files_are_read_once_and_by_folder(spark, small):
+    assert plan(validate(Store(spark, small).table(st.LANDING_FILES))).count(") Scan parquet") == 1
+    assert "StringStartsWith(object_key,landing/Orders/)" in plan(runs.order_resolve(spark, small))
+
+
 def test_scan_reads_only_needed_columns(spark, small):
     text = plan(runs.fact_inventory(spark, small, publish=False))
     assert "ReadSchema: struct<productid:bigint,cylindertypeid:bigint,cylinderstatus:string>" in text
