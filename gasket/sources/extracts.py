@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 GOLD_DATASETS = {"sales": "SalesFactTable", "inventory": "InventoryFactTable", "logistics": "LogisticsFactTable"}
 WORK_DATASETS = {"customer_order": "CustomerOrder", "logistics": "Logistics"}
