@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gasket.llm import (ann, encoding, line_dedup, packing, phrase_dedup, quality, simhash, suffix_dedup,
-                        top_k, url_filter)
+from gasket.llm import ann, encoding, line_dedup, packing, phrase_dedup, quality, simhash, suffix_dedup, top_k
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -30,12 +29,6 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packing.pack(_table(spark, sf_dir, "documents"))
 
 
-def judged_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each page's URL with the rule or the classifier's verdict on it."""
-    model = url_filter.train(url_filter.labelled_examples(spark))
-    return url_filter.judge(_table(spark, sf_dir, "pages"), model)
-
-
 def good_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents that importance resampling keeps, with their log weights."""
     docs = _table(spark, sf_dir, "documents")
