@@ -34,9 +34,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates, once; documents without an id stay."""
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Equal rows count once.  Different texts under one id stay together or go
+    together, and documents without an id stay.
+    """
     firsts = simhash.near_duplicates(docs.select("doc_id", "text")).select(F.col("component_id").alias("doc_id")).distinct()
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns).union(
+    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns).union(
         docs.where("doc_id is null"))
 
 
