@@ -1,6 +1,8 @@
-"""Removal of repeated runs of lines, by winnowing over line hashes.
+"""Removal of repeated lines and runs of lines, by winnowing over line hashes.
 
-Every run of ``run_lines`` consecutive lines has a fingerprint: the smallest
+A line of ``LINE_BYTES`` bytes or more is a run of its own.  Shorter ones often
+recur by chance, so they count only in runs of ``run_lines`` consecutive lines,
+or as a whole text that has fewer.  Every run has a fingerprint: the smallest
 hash of its lines, at its place in the document.  Equal runs have equal
 fingerprints, so only the runs around fingerprints that occur at two places
 can repeat.  From each such place the match is extended to both sides, run by
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 RUN_LINES = 3
+LINE_BYTES = 20  # without spaces around it: about four words, or seven characters of Chinese
 
 
 def _same_document(a: str, b: str) -> F.Column:
@@ -27,11 +30,14 @@ def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFrame:
     """
     keyed = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("mark"), F.split("text", "\n").alias("text"))
     lines = keyed.select("id", "mark", F.filter(
-        F.transform("text", lambda t, i: F.struct(F.xxhash64(t).alias("hash"), i.alias("line"), (F.trim(t) == "").alias("blank"))),
-        lambda x: ~x["blank"]).alias("lines")).where(F.size("lines") >= run_lines)
-    runs = lines.select("id", "mark", F.explode(F.transform(
-        F.sequence(F.lit(1), F.size("lines") - run_lines + 1),
-        lambda i: F.slice("lines", i, run_lines))).alias("run")).select(
+        F.transform("text", lambda t, i: F.struct(F.xxhash64(t).alias("hash"), i.alias("line"), F.octet_length(F.trim(t)).alias("size"))),
+        lambda x: x["size"] > 0).alias("lines")).where(F.size("lines") > 0)
+    windows = F.transform(F.sequence(F.lit(1), F.greatest(F.size("lines") - run_lines + 1, F.lit(1))),
+                          lambda i: F.slice("lines", i, run_lines))
+    # A window of long lines alone repeats only if each of them does.
+    runs = lines.select("id", "mark", F.explode(F.concat(
+        F.filter(windows, lambda run: F.exists(run, lambda x: x["size"] < LINE_BYTES)),
+        F.transform(F.filter("lines", lambda x: x["size"] >= LINE_BYTES), lambda x: F.array(x)))).alias("run")).select(
         "id", "mark", F.array_min("run").alias("least"), F.xxhash64(F.transform("run", lambda x: x["hash"])).alias("whole"),
         F.transform("run", lambda x: x["line"]).alias("run")).select(
         F.col("least.hash").alias("fingerprint"), "whole", F.struct("id", "mark", F.col("run")[0].alias("line")).alias("at"),
@@ -45,10 +51,14 @@ def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, removed: str = "removed_lines") -> DataFrame:
-    """``docs`` without the lines of any run of ``run_lines`` or more that stands earlier in the table.
+    """``docs`` without lines that stand earlier in the table.
+
+    That is any line of ``LINE_BYTES`` bytes or more, and shorter ones in a run
+    of ``run_lines`` or more that stands earlier, or in a text of fewer lines
+    that is all of an earlier text, too.  Blank lines are passed over.
 
     Documents come in the order of ``doc_id`` (null first), then of a hash of
-    the text; the first occurrence of a run stays.  The column ``removed``, added
+    the text; the first occurrence stays.  The column ``removed``, added
     or replaced, says how many lines went.  A text that loses nothing, a null
     and an empty one stay as they are.  Repeated rows, alike in id and text,
     count as one document and come out alike.  Other columns pass through,

@@ -16,16 +16,16 @@ def frame(spark, rows):
 
 
 def brute_lines(rows, n=3):
-    seen, out = set(), {}
+    seen, out = {}, {}
     for i, text in sorted(rows, key=lambda r: r[0]):
         lines = (text or "").split("\n")
         full = [k for k, x in enumerate(lines) if x.strip(" ")]
         gone = set()
-        for s in range(len(full) - n + 1):
-            run = tuple(lines[k] for k in full[s:s + n])
-            if run in seen:
-                gone.update(full[s:s + n])
-            seen.add(run)
+        runs = [full[s:s + n] for s in range(max(1, len(full) - n + 1))]
+        for places in runs + [[k] for k in full if len(lines[k].strip(" ").encode()) >= 20]:
+            run = tuple(lines[k] for k in places)
+            if seen.setdefault(run, (i, places)) != (i, places):
+                gone.update(places)
         out[i] = "\n".join(x for k, x in enumerate(lines) if k not in gone) if gone else text, len(gone)
     return out
 
@@ -40,6 +40,15 @@ def test_repeated_lines_match_a_plain_scan(spark):
     assert {r.doc_id: (r.text, r.removed_lines) for r in got.collect()} == brute_lines(rows)
 
 
+def test_single_lines_and_short_texts(spark):
+    line, other = "One line of quite a few words.", "日本語の長い一行です"
+    rows = [(1, f"a\n{line}\nb"), (2, f"c\n\n{line}\nd\n{other}"), (3, "Hi.\nYou."), (4, "Hi.\n\nYou."), (5, "Hi."), (6, "Hi."),
+            (7, "Hi.\nMe."), (8, line), (9, f"{other}\ne\n{other}"), (10, "a\nz")]
+    got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.drop_repeated_lines(frame(spark, rows)).collect()}
+    assert got == brute_lines(rows)
+    assert {i: n for i, (_, n) in got.items()} == {1: 0, 2: 1, 3: 0, 4: 2, 5: 0, 6: 1, 7: 0, 8: 1, 9: 2, 10: 0}
+
+
 def test_repeated_rows_and_null_ids_keep_their_lines(spark):
     rows = [(1, "p\nq\nr\ns")] * 2 + [(None, "t\nu\nv"), (None, "t\nu\nv")]
     assert {r.removed_lines for r in line_dedup.drop_repeated_lines(frame(spark, rows)).collect()} == {0}
