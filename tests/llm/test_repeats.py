@@ -37,10 +37,12 @@ def brute(items, length):
         yield gone
 
 
-@pytest.fixture(params=[1 << 23, 20_000])
+@pytest.fixture(params=[(1 << 23, 2000), (20_000, 2000), (1 << 23, 3), (20_000, 3)])
 def shard_bytes(request, monkeypatch):
-    monkeypatch.setattr(repeats, "SHARD_BYTES", request.param)
-    monkeypatch.setattr(repeats, "CHUNK_BYTES", request.param // 8)
+    size, places = request.param
+    monkeypatch.setattr(repeats, "SHARD_BYTES", size)
+    monkeypatch.setattr(repeats, "CHUNK_BYTES", size // 8)
+    monkeypatch.setattr(repeats, "MANY_PLACES", places)
 
 
 def test_passages(spark, shard_bytes):
@@ -63,6 +65,29 @@ def test_strings(spark, shard_bytes):
     assert sorted(((r.doc_id, bytes(r.text), r.n_bytes, r.n_removed, r.n_spans) for r in got), key=str) == sorted(want, key=str)
 
 
+def test_a_common_phrase_does_not_gather_its_surroundings(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 100_000)
+    monkeypatch.setattr(repeats, "CHUNK_BYTES", 2500)
+    monkeypatch.setattr(repeats, "MANY_PLACES", 200)
+    rng = random.Random(3)
+    phrase = " ".join(f"p{i}" for i in range(19))
+    given = [" ".join([*(f"w{rng.randrange(10**9)}" for _ in range(19)), phrase, *(f"w{rng.randrange(10**9)}" for _ in range(19))])
+             for _ in range(2500)]
+    given.append(given[7])
+    plain = phrase_dedup._confirm
+
+    def confirm(length):
+        def find(pieces, counts):
+            assert len(pieces) < 500, "too many pieces in one task"
+            return plain(length)(pieces, counts)
+        return find
+
+    monkeypatch.setattr(phrase_dedup, "_confirm", confirm)
+    docs = spark.createDataFrame(list(enumerate(given)), "doc_id long, text string")
+    got = {r.doc_id: r.n_removed for r in phrase_dedup.drop_repeated_passages(docs, 20).collect()}
+    assert {i: n for i, n in got.items() if n} == {7: 57, 2500: 57}
+
+
 def test_unchanged_texts_keep_their_spacing(spark):
     got = phrase_dedup.drop_repeated_passages(frame(spark, [" a\n b  c\t"])).collect()
     assert got[0].text == " a\n b  c\t"
