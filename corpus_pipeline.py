@@ -37,11 +37,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keep the document with the smallest id of each group of near-duplicates.
 
     Equal rows count once.  Different texts under one id stay together or go
-    together, and documents without an id stay.
+    together.  Documents without an id come after all others, in the order of
+    a hash of their text.
     """
-    firsts = simhash.near_duplicates(docs.select("doc_id", "text")).select(F.col("component_id").alias("doc_id")).distinct()
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns).union(
-        docs.where("doc_id is null"))
+    late = F.xxhash64("text").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)  # above any id in use
+    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), late))
+    firsts = simhash.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).select(
+        F.col("component_id").alias("_key")).distinct()
+    return keyed.join(firsts, "_key", "left_semi").dropDuplicates(["_key", "text"]).select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -27,8 +27,11 @@ def test_one_of_each_group(spark, small):
     rng = random.Random(2)  # invented texts
     texts = [" ".join(f"w{rng.randrange(900)}" for _ in range(80)) for _ in range(6)]
     rows = [(i, t, "en", None, 1) for i, t in enumerate(texts + texts[:3])] + [(0, texts[0], "en", None, 1), (None, texts[1], "en", None, 1)]
+    alone = " ".join(f"v{rng.randrange(900)}" for _ in range(80))
+    rows += [(None, alone, "en", None, 1)] * 2 + [(None, alone, "en", "other", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     got = corpus_pipeline.keep_one_of_each_group(spark, docs, small).collect()
     assert sorted((r.doc_id for r in got), key=str) == [0, 1, 2, 3, 4, 5, None]
+    assert len({r.text for r in got}) == 7
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), small).collect() == [], name
