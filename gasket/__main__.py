@@ -49,8 +49,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "complaint-stream":
         from gasket.streaming.complaints import ingest_available
         ckpt = args.checkpoint or f"{args.out.rstrip('/')}/_stream_checkpoint"
-        result = ingest_available(spark, args.landing, args.out, ckpt,
-                                  archive_root=f"{args.landing.rstrip('/')}/Processed").groupBy().count()
+        result = ingest_available(spark, args.landing, args.out, ckpt).groupBy().count()
     elif args.job == "gold-export":
         result = jobs.export_gold(spark, jobs.store_facts(store, day, month_only=True), args.out, day)
     else:

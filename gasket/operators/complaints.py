@@ -3,20 +3,21 @@
 An item is keyed by ``(SerialNo, ComplaintID)``.  Complaints are numbered
 1, 2, ... per serial number in file order, continuing above the largest id
 already stored for that serial.  Resolutions set ``IsReplaced`` and
-``MaintenanceComments``; the last file per key wins, and a key with no
-complaint becomes a stub item.  ``source_file`` records which complaint file
+``MaintenanceComments``; the last file per key wins, whatever order files
+arrive in, and a key with no complaint becomes a stub item.  ``source_file`` records which complaint file
 an item came from, so replaying a file adds nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gasket.functions.dates import minute_timestamp
 from gasket.functions.text import integer_text, is_yes, tag_set
 from gasket.operators.keyed import number_within, pick
+from gasket.sources.tables import VersionedTable
 
 KEY = ["SerialNo", "ComplaintID"]
 ITEM_COLUMNS = ["SerialNo", "ComplaintID", "CustomerName", "Date", "Time", "CustomerContactNumber",
@@ -69,7 +70,7 @@ def normalize_resolutions(parsed: DataFrame) -> DataFrame:
               .when(cid.isNull(), F.lit("ComplaintID not an integer")))
     return parsed.select(F.col("file_name").alias("source_file"), "object_key", "SerialNo",
                          cid.alias("ComplaintID"), is_yes("ForReplacement").alias("IsReplaced"),
-                         F.col("ResComment").alias("MaintenanceComments"), reason.alias("reject_reason"))
+                         F.col("ResComment").alias("MaintenanceComments"), "last_modified", reason.alias("reject_reason"))
 
 
 def load_complaints(current: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -100,8 +101,8 @@ def apply_resolutions(current: DataFrame, batch: DataFrame) -> tuple[DataFrame,
     where none applied.
     """
     accepted = batch.where(F.col("reject_reason").isNull())
-    last = pick(accepted.select("SerialNo", "ComplaintID", "source_file", "IsReplaced", "MaintenanceComments"),
-                KEY, ["source_file"], keep="last")
+    last = pick(accepted.select("SerialNo", "ComplaintID", "source_file", "last_modified", "IsReplaced", "MaintenanceComments"),
+                KEY, ["source_file", "last_modified"], keep="last")
     res = last.select(F.col("SerialNo").alias("_r_serial"), F.col("ComplaintID").alias("_r_id"),
                       F.lit(True).alias("_r_hit"), F.col("IsReplaced").alias("_r_replaced"),
                       F.col("MaintenanceComments").alias("_r_comments"))
@@ -132,6 +133,32 @@ def apply_resolutions(current: DataFrame, batch: DataFrame) -> tuple[DataFrame,
     return out.select(*TABLE_COLUMNS), changes
 
 
+class ComplaintTable:
+    """The stored complaint table: complaints and resolutions, both only ever added to.
+
+    :meth:`items` brings them together on reading, so a new resolution
+    rewrites nothing, and one that arrives late takes its place by file name.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self._complaints = VersionedTable(spark, f"{root.rstrip('/')}/complaints")
+        self._resolutions = VersionedTable(spark, f"{root.rstrip('/')}/resolutions")
+
+    def items(self) -> DataFrame:
+        """Every item with the resolution that applies to it."""
+        items = self._complaints.read() if self._complaints.exists() else empty_table(self.spark)
+        return apply_resolutions(items, self._resolutions.read())[0] if self._resolutions.exists() else items
+
+    def add_complaints(self, batch: DataFrame) -> None:
+        """Number and add the accepted complaints of files that are not stored yet."""
+        self._complaints.append(load_complaints(self.items(), batch)[1])
+
+    def add_resolutions(self, batch: DataFrame) -> None:
+        """Add the accepted resolutions."""
+        self._resolutions.append(batch.where("reject_reason is null"))
+
+
 def find(items: DataFrame, serial: str, complaint_id: int) -> DataFrame:
     """The item with this exact serial number and id, or no row."""
     return items.where((F.col("SerialNo") == F.lit(serial)) & (F.col("ComplaintID") == F.lit(complaint_id)))

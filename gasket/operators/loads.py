@@ -152,6 +152,17 @@ def load_children(new_orders: DataFrame, batch: DataFrame) -> tuple[DataFrame, D
 
 # ------------------------------------------------------------------ logistics
 
+def logistics_updates(batch: DataFrame, drivers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The last usable file per logistics id, and every file with its ``reason`` if it can't be used."""
+    resolved = resolve_logistics(batch, drivers)
+    reason = (F.when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))
+              .when(F.col("driverid").isNull(), F.lit("unknown driver")))
+    resolved = resolved.withColumn("reason", reason)
+    usable = resolved.where(F.col("reason").isNull()).select(
+        "logisticsid", "file_name", "object_key", "driverid", "deliverydate", "pickupdate")
+    return pick(usable, ["logisticsid"], FILE_ORDER, keep="last"), resolved
+
+
 def update_logistics(deliveries: DataFrame, batch: DataFrame, drivers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Overwrite driver, delivery and pickup dates by logistics id.
 
@@ -160,19 +171,27 @@ def update_logistics(deliveries: DataFrame, batch: DataFrame, drivers: DataFrame
     Files naming an unknown id change nothing.  Returns the next deliveries
     table and each file's outcome.
     """
-    resolved = resolve_logistics(batch, drivers)
-    reason = (F.when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))
-              .when(F.col("driverid").isNull(), F.lit("unknown driver")))
-    resolved = resolved.withColumn("reason", reason)
-    usable = resolved.where(F.col("reason").isNull()).select(
-        "logisticsid", "file_name", "object_key", "driverid", "deliverydate", "pickupdate")
-    last = pick(usable, ["logisticsid"], FILE_ORDER, keep="last")
+    last, resolved = logistics_updates(batch, drivers)
     upd = last.select("logisticsid", F.lit(True).alias("_hit"), F.col("driverid").alias("_driverid"),
                       F.col("deliverydate").alias("_deliverydate"), F.col("pickupdate").alias("_pickupdate"))
     joined = deliveries.select(*DELIVERY_COLUMNS).join(upd, "logisticsid", "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     nxt = joined.select("logisticsid", *[F.when(hit, F.col("_" + c)).otherwise(F.col(c)).alias(c)
                                          for c in DELIVERY_COLUMNS[1:]])
-    applied = last.join(deliveries.select("logisticsid"), "logisticsid", "left_semi").select("object_key")
-    outcomes = _outcomes(resolved, applied)
-    return nxt, outcomes
+    known = deliveries.select("logisticsid").withColumn("_known", F.lit(True))
+    fate = (resolved.select("object_key", "logisticsid", "reason").join(known, "logisticsid", "left")
+            .join(last.select("object_key", F.lit(True).alias("_last")), "object_key", "left"))
+    reason = (F.when(F.col("reason").isNotNull(), F.col("reason"))
+              .when(F.col("_known").isNull(), F.lit("unknown logistics id"))
+              .when(F.col("_last").isNull(), F.lit("replaced by a later file")))
+    outcome = (F.when(F.col("reason").isNotNull(), F.lit("rejected"))
+               .when(F.col("_known") & F.col("_last"), F.lit("loaded")).otherwise(F.lit("skipped")))
+    return nxt, fate.select("object_key", outcome.alias("outcome"), reason.alias("reason"))
+
+
+def changed_deliveries(deliveries: DataFrame, batch: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Ids of the stored deliveries to which the batch gives other values."""
+    last, _ = logistics_updates(batch, drivers)
+    values = DELIVERY_COLUMNS[1:]
+    stored = deliveries.select("logisticsid", F.struct(*values).alias("_stored"))
+    return (last.join(stored, "logisticsid").where(~F.struct(*values).eqNullSafe(F.col("_stored"))).select("logisticsid"))

@@ -64,6 +64,13 @@ def dim_cylindertype(types: DataFrame) -> DataFrame:
     return types.select("cylindertypeid", "cylindertype", "cylindervolume")
 
 
+def calendar(orders: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """The calendar that joins facts to dates: every day from the first to the last order date or ``as_of``."""
+    day = as_date(as_of)
+    first, last = orders.agg(F.min("orderdate"), F.max("orderdate")).first()
+    return dim_date(orders.sparkSession, min(first or day, day), max(last or day, day))
+
+
 def dim_date(spark: SparkSession, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """Calendar of ``dateid`` and ``date`` from ``start`` to ``end`` inclusive."""
     days = spark.range(1).select(F.explode(F.sequence(F.lit(as_date(start)), F.lit(as_date(end)))).alias("date"))
@@ -151,29 +158,34 @@ def cylinder_status(cylinders: DataFrame, order_lines: DataFrame, orders: DataFr
 
 # -------------------------------------------------------------- publication
 
-def append_new(stored: DataFrame, fresh: DataFrame, columns: list[str]) -> DataFrame:
-    """Stored rows plus the fresh rows equal to no stored row on all columns.
+def new_rows(stored: DataFrame, fresh: DataFrame, columns: list[str]) -> DataFrame:
+    """The fresh rows equal to no stored row on all columns.
 
-    NULLs match NULLs, so a fresh row with a NULL driver is dropped only when
+    NULLs match NULLs, so a fresh row with a NULL driver is left out only when
     a stored row equals it everywhere.  A fresh row that differs only in a
-    measure is appended as a second row at the same grain; use
-    :func:`replace_dates` to avoid that.
+    measure is a new row at the same grain.
     """
     s = stored.select(*columns)
     f = fresh.select(*columns)
     cond = reduce(lambda a, b: a & b, [f[c].eqNullSafe(s[c]) for c in columns])
-    return s.unionByName(f.join(s, cond, "left_anti"))
-
-
-def new_rows(stored: DataFrame, fresh: DataFrame, columns: list[str]) -> DataFrame:
-    """Only the fresh rows that :func:`append_new` would append."""
-    s = stored.select(*columns)
-    f = fresh.select(*columns)
-    cond = reduce(lambda a, b: a & b, [f[c].eqNullSafe(s[c]) for c in columns])
     return f.join(s, cond, "left_anti")
 
 
-def replace_dates(stored: DataFrame, fresh: DataFrame, columns: list[str]) -> DataFrame:
-    """Stored rows of dates absent from ``fresh``, plus all fresh rows."""
-    dates = fresh.select("dateid").distinct()
-    return stored.select(*columns).join(dates, "dateid", "left_anti").unionByName(fresh.select(*columns))
+def append_new(stored: DataFrame, fresh: DataFrame, columns: list[str]) -> DataFrame:
+    """The stored rows and the :func:`new_rows`."""
+    return stored.select(*columns).unionByName(new_rows(stored, fresh, columns))
+
+
+def in_months(df: DataFrame, column: str, months: list[dt.date] | None) -> DataFrame:
+    """Rows dated in one of the ``months`` (first days), or all rows; date ranges, which reach the Parquet scan."""
+    if months is None:
+        return df
+    ranges = []
+    for month in sorted(months):
+        end = (month + dt.timedelta(days=31)).replace(day=1)
+        if ranges and ranges[-1][1] == month:
+            ranges[-1][1] = end
+        else:
+            ranges.append([month, end])
+    tests = [(F.col(column) >= F.lit(a)) & (F.col(column) < F.lit(b)) for a, b in ranges]
+    return df.where(reduce(lambda a, b: a | b, tests, F.lit(False)))

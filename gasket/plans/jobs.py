@@ -6,19 +6,24 @@ DataFrames and writes it; none keeps state outside its output folders.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gasket import store as st
-from gasket.functions.dates import as_date, previous_month
+from gasket.functions.dates import as_date, key_of, month_bounds, previous_month
 from gasket.operators import complaints as cp
 from gasket.operators import exports, loads, warehouse
+from gasket.operators.settlement import FEEDS, SettledFiles, records_of, settlement
 from gasket.operators.validate import checked
 from gasket.session import reliable_checkpoint
 from gasket.sources import extracts
-from gasket.sources.landing import feed_files
-from gasket.sources.tables import VersionedTable
+from gasket.sources.landing import FEEDS as FEED_FOLDERS
+from gasket.sources.landing import feed_files, file_name, read_landing_dir
+from gasket.sources.tables import VersionedTable, path_exists
 from gasket.store import Store
 
 
@@ -37,6 +42,17 @@ def known_documents(store: Store) -> DataFrame:
     return known.union(earlier.read().select("documentreferencenumber")) if earlier.exists() else known
 
 
+CHANGED_MONTHS = "changed_months"
+
+
+def note_months(changes: VersionedTable, orders: DataFrame) -> None:
+    """Record the months of the given orders as changed, under a load id of their own."""
+    months = [r.month for r in orders.select(F.trunc("orderdate", "month").alias("month")).distinct().collect()]
+    if months:
+        load = uuid.uuid4().hex
+        changes.append(changes.spark.createDataFrame([(load, m) for m in months], "load string, month date"))
+
+
 def load_operational(spark: SparkSession, store: Store, listing: DataFrame, out_root: str) -> DataFrame:
     """Load the customer, order and logistics feeds, then refresh cylinder status.
 
@@ -48,7 +64,9 @@ def load_operational(spark: SparkSession, store: Store, listing: DataFrame, out_
     documents, orders and order lines only grow, so their versions add a
     folder of new rows next to the stored data instead of rewriting it.
     Tables that an earlier run published there are the ones that this run
-    continues, so a repeated batch adds nothing.
+    continues, so a repeated batch adds nothing.  The months whose facts the
+    load changes are recorded under ``changed_months`` before the change
+    itself, so that the warehouse build can't miss one.
     Returns one row per written table with its row count.
     """
     files = reliable_checkpoint(feed_files(listing, ["Customer", "Orders", "Logistics"]))
@@ -83,12 +101,16 @@ def load_operational(spark: SparkSession, store: Store, listing: DataFrame, out_
         store.table(st.ORDERS), order_batch, store.table(st.BRANCHES), customers,
         store.table(st.PAYMENT_METHODS), store.table(st.CYLINDERS))
     new_orders = reliable_checkpoint(new_orders)
+    changes = VersionedTable(spark, f"{out}/{CHANGED_MONTHS}")
+    note_months(changes, new_orders)
     orders = add(st.ORDERS, new_orders.select(*loads.ORDER_COLUMNS), store.path(st.ORDERS))
     lines, trips = loads.load_children(new_orders, order_batch)
     order_lines = add(st.ORDER_LINES, lines, store.path(st.ORDER_LINES))
 
     deliveries = store.table(st.DELIVERIES).select(*loads.DELIVERY_COLUMNS).unionByName(trips)
-    deliveries, trip_out = loads.update_logistics(deliveries, checked(files, "Logistics"), store.table(st.DRIVERS))
+    trip_batch, drivers = reliable_checkpoint(checked(files, "Logistics")), store.table(st.DRIVERS)
+    note_months(changes, orders.join(loads.changed_deliveries(deliveries, trip_batch, drivers), "logisticsid"))
+    deliveries, trip_out = loads.update_logistics(deliveries, trip_batch, drivers)
     deliveries = publish(st.DELIVERIES, deliveries)
 
     cylinders = warehouse.cylinder_status(store.table(st.CYLINDERS), order_lines, orders, deliveries)
@@ -103,28 +125,18 @@ def load_operational(spark: SparkSession, store: Store, listing: DataFrame, out_
 
 # ------------------------------------------------------------ warehouse build
 
-def calendar_range(store: Store, day: dt.date) -> tuple[dt.date, dt.date]:
-    """Whole years from the first order, and ten years back at least, to the last order or the year after ``day``."""
-    first, last = store.table(st.ORDERS).agg(F.min("orderdate"), F.max("orderdate")).first()
-    return (dt.date(min(day.year - 10, (first or day).year), 1, 1), dt.date(max(day.year + 1, (last or day).year), 12, 31))
+def build_warehouse(spark: SparkSession, store: Store, warehouse_dir: str, as_of: dt.date | str | None) -> DataFrame:
+    """Refresh the dimensions and bring the three facts up to date.
 
-
-def build_warehouse(spark: SparkSession, store: Store, warehouse_dir: str, as_of: dt.date | str | None,
-                    mode: str = "replace", calendar: tuple | None = None) -> DataFrame:
-    """Refresh the dimensions and publish the three facts.
-
-    Dimensions are rebuilt whole.  Facts are recomputed over all history and
-    published against what is stored: ``replace`` swaps in the recomputed
-    dates, ``append_new`` appends only rows equal to no stored row (a changed
-    total then adds a second row at the same grain).  The inventory snapshot
-    of ``as_of`` is appended so daily snapshots accumulate.  Facts are
-    partitioned by month for pruning.  The calendar covers every order date
-    and the year after ``as_of``.
+    Dimensions are rebuilt whole.  Facts lie in one folder per month.  A first
+    build computes all of history; a later one, over a store with daily loads,
+    computes and replaces only the months that loads have changed since, and
+    leaves the other months' files alone.  The inventory snapshot of ``as_of``
+    replaces one of the same day, so daily snapshots accumulate.
     Returns one row per table.
     """
     root = warehouse_dir.rstrip("/")
     day = as_date(as_of)
-    start, end = calendar or calendar_range(store, day)
     dims = {
         "customerdimension": warehouse.dim_customer(store.table(st.ACCOUNTS), store.table(st.SALESPEOPLE)),
         "branchdimension": warehouse.dim_branch(store.table(st.BRANCHES)),
@@ -133,7 +145,7 @@ def build_warehouse(spark: SparkSession, store: Store, warehouse_dir: str, as_of
         "cylindertypedimension": warehouse.dim_cylindertype(store.table(st.CYLINDER_TYPES)),
         "paymentdimension": warehouse.dim_payment(store.table(st.PAYMENT_METHODS)),
         "driverdimension": warehouse.dim_driver(store.table(st.DRIVERS)),
-        "datedimension": warehouse.dim_date(spark, start, end),
+        "datedimension": warehouse.calendar(store.table(st.ORDERS), day),
     }
     written = []
     for name, df in dims.items():
@@ -141,32 +153,65 @@ def build_warehouse(spark: SparkSession, store: Store, warehouse_dir: str, as_of
         table.write(df)
         written.append((name, "dimension", table.read().count()))
 
-    fresh = {
-        "salesfacttable": (warehouse.fact_sales(store.table(st.ORDERS), store.table(st.BRANCHES),
-                                                store.table(st.ORDER_LINES), store.table(st.CYLINDERS)),
-                           warehouse.SALES_COLUMNS, mode),
-        "inventoryfacttable": (warehouse.fact_inventory(store.table(st.CYLINDERS), day),
-                               warehouse.INVENTORY_COLUMNS, "append_new"),
-        "logisticsfacttable": (warehouse.fact_logistics(store.table(st.ORDERS), store.table(st.ORDER_LINES),
-                                                        store.table(st.CYLINDERS), store.table(st.DELIVERIES),
-                                                        store.table(st.BRANCHES)),
-                               warehouse.LOGISTICS_COLUMNS, mode),
-    }
-    for name, (df, columns, how) in fresh.items():
+    def publish(name: str, fresh: DataFrame, months: list[dt.date] | None) -> None:
         table = VersionedTable(spark, f"{root}/{name}")
-        if table.exists():
-            stored = table.read().select(*columns)
-            if how == "append_new":
-                nxt = warehouse.append_new(stored, df, columns)
-            else:
-                nxt = warehouse.replace_dates(stored, df, columns)
-        else:
-            nxt = df.select(*columns)
-        table.write(nxt.withColumn("month", (F.col("dateid") / 100).cast("int")), partition_by=["month"])
+        if months is None or months:
+            table.replace_parts(fresh.withColumn("month", (F.col("dateid") / 100).cast("int")), "month",
+                                None if months is None else [m.year * 100 + m.month for m in months])
         written.append((name, "fact", table.read().count()))
+
+    built = VersionedTable(spark, f"{root}/loads_built")
+    loads_done, months = changes_since(store, built)
+    orders = warehouse.in_months(store.table(st.ORDERS), "orderdate", months)
+    rest = store.table(st.ORDER_LINES), store.table(st.CYLINDERS)
+    publish("salesfacttable", warehouse.fact_sales(orders, store.table(st.BRANCHES), *rest), months)
+    publish("logisticsfacttable", warehouse.fact_logistics(orders, *rest, store.table(st.DELIVERIES),
+                                                           store.table(st.BRANCHES)), months)
+    built.append(spark.createDataFrame([(load,) for load in loads_done], "load string"))
+
+    snapshots = VersionedTable(spark, f"{root}/inventoryfacttable")
+    snapshot = warehouse.fact_inventory(store.table(st.CYLINDERS), day)
+    if snapshots.exists():  # the month's other days stay
+        others = F.col("dateid").between(key_of(day.replace(day=1)), key_of(day.replace(day=1)) + 30) & (F.col("dateid") != key_of(day))
+        snapshot = snapshot.unionByName(snapshots.read().where(others))
+    publish("inventoryfacttable", snapshot, [day.replace(day=1)] if snapshots.exists() else None)
     return _summary(spark, written, "table string, kind string, row_count bigint")
 
 
+def changes_since(store: Store, built: VersionedTable) -> tuple[list[str], list[dt.date] | None]:
+    """Loads that a warehouse hasn't taken in yet and the months they changed; None for all months.
+
+    Without earlier facts, or over a store without daily loads, everything
+    counts as changed.
+    """
+    changes = VersionedTable(store.spark, f"{store.updates}/{CHANGED_MONTHS}") if store.updates else None
+    if changes is None:
+        return [], None
+    rows = changes.read() if changes.exists() else store.spark.createDataFrame([], "load string, month date")
+    if built.exists():
+        rows = rows.join(built.read(), "load", "left_anti")
+    found = rows.distinct().collect()  # a few months for each daily load
+    return sorted({r.load for r in found}), sorted({r.month for r in found}) if built.exists() else None
+
+
+def refresh_daily(spark: SparkSession, store: Store, listing: DataFrame, out_root: str, warehouse_dir: str,
+                  as_of: dt.date | str | None) -> DataFrame:
+    """The daily run: load the landing files, then bring the warehouse up to date with them.
+
+    Both steps start from what the last run wrote, so repeating a day adds
+    nothing and rewrites no month.  Returns each fact's rows and control total
+    per day: revenue, available cylinders, or delivered lines.
+    """
+    load_operational(spark, store, listing, out_root)
+    build_warehouse(spark, Store(spark, store.root, out_root), warehouse_dir, as_of)
+    facts = warehouse_facts(spark, warehouse_dir)
+    totals = [("sales", "revenue"), ("inventory", "availablequantity"), ("logistics", "deliveryquantity")]
+    return reduce(DataFrame.unionByName, [
+        facts[fact].groupBy(F.lit(fact).alias("fact"), "dateid").agg(
+            F.count(F.lit(1)).alias("fact_rows"), F.sum(measure).cast("decimal(32,2)").alias("control_total"))
+        for fact, measure in totals])
+
+
 def warehouse_tables(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
     """The published warehouse tables (latest versions), without partition columns."""
     from gasket.plans.catalog import DIMENSIONS, FACTS
@@ -179,36 +224,61 @@ def warehouse_tables(spark: SparkSession, warehouse_dir: str) -> dict[str, DataF
     return out
 
 
+def warehouse_facts(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
+    """The published facts by the names that exports use."""
+    tables = warehouse_tables(spark, warehouse_dir)
+    return {fact: tables[f"{fact}facttable"] for fact in ("sales", "inventory", "logistics")}
+
+
 # ------------------------------------------------------------- complaint load
 
 def load_complaint_feeds(spark: SparkSession, listing: DataFrame, table_root: str) -> DataFrame:
     """Load complaint files, then resolution files, into the complaint table.
 
     Every file of both feeds is recorded under ``consumed`` by key and time of
-    writing and read once only: a rerun adds no item and no error, and an old
-    resolution does not come back over a newer one.  Files that fail are written with their reason
-    under ``errors``; the next table version is published under ``items``.
-    Returns the published table.
+    writing and read once only, so a rerun adds no item and no error.  Files
+    that fail are written with their reason under ``errors``; where each file
+    belongs now (``Processed/`` or ``Error/``) is recorded under ``settled``.
+    Returns the table.
     """
-    root = table_root.rstrip("/")
-    table = VersionedTable(spark, f"{root}/items")
-    current = table.read() if table.exists() else cp.empty_table(spark)
-    consumed = VersionedTable(spark, f"{root}/consumed")
+    consumed = VersionedTable(spark, f"{table_root.rstrip('/')}/consumed")
     files = feed_files(listing, ["CustomerComplaint", "CustomerResolution"])
     if consumed.exists():
         files = files.join(consumed.read(), ["object_key", "last_modified"], "left_anti")
     files = reliable_checkpoint(files)
-    comp = cp.normalize_complaints(checked(files, "CustomerComplaint"))
-    res = cp.normalize_resolutions(checked(files, "CustomerResolution"))
-    loaded, _ = cp.load_complaints(current, comp)
-    items, _ = cp.apply_resolutions(reliable_checkpoint(loaded), res)
-    table.write(items)
-    errors = (comp.where(F.col("reject_reason").isNotNull()).select("object_key", "source_file", "reject_reason")
-              .unionByName(res.where(F.col("reject_reason").isNotNull())
-                           .select("object_key", "source_file", "reject_reason")))
-    errors.write.mode("append").parquet(f"{root}/errors")
+    items = _add_complaint_records(spark, cp.normalize_complaints(checked(files, "CustomerComplaint")),
+                                   cp.normalize_resolutions(checked(files, "CustomerResolution")), table_root)
     consumed.append(files.select("object_key", "last_modified"))
-    return table.read()
+    return items
+
+
+def _add_complaint_records(spark: SparkSession, complaints: DataFrame, resolutions: DataFrame, table_root: str) -> DataFrame:
+    table = cp.ComplaintTable(spark, table_root)
+    table.add_complaints(complaints)
+    table.add_resolutions(resolutions)
+    settled = settlement(complaints).unionByName(settlement(resolutions))
+    SettledFiles(spark, table_root).record(settled)
+    failed = settled.where("outcome = 'Error'").select(
+        "object_key", file_name(F.col("object_key")).alias("source_file"), F.col("reason").alias("reject_reason"))
+    failed.write.mode("append").parquet(f"{table_root.rstrip('/')}/errors")
+    return table.items()
+
+
+def settle_complaint_files(spark: SparkSession, landing_root: str, table_root: str) -> DataFrame:
+    """Load the complaint and resolution files of a landing folder, and set every one of them aside.
+
+    A file that loads moves to ``Processed/`` in its feed's folder; one that
+    is not a JSON object, names no cylinder, or has a bad time or complaint id
+    moves to ``Error/``, and the record says why.  Returns one row per file
+    found: ``object_key, outcome, target_key, reason``.  Running it again
+    finds no file and moves nothing; after a failure it finishes the moves.
+    """
+    feeds = [feed for feed in FEEDS if path_exists(spark, f"{landing_root.rstrip('/')}/{FEED_FOLDERS[feed]}")]
+    files = reliable_checkpoint(feed_files(read_landing_dir(spark, landing_root, feeds), feeds))
+    complaints, resolutions = records_of(files)
+    _add_complaint_records(spark, complaints, resolutions, table_root)
+    SettledFiles(spark, table_root).move(landing_root)
+    return settlement(complaints).unionByName(settlement(resolutions))
 
 
 # -------------------------------------------------------------------- exports
@@ -225,6 +295,48 @@ def export_gold(spark: SparkSession, facts: dict[str, DataFrame], root: str,
     return _summary(spark, rows, "fact string, file_name string, row_count bigint")
 
 
+EXPORTS_AT_ONCE = 8
+
+
+def export_months(facts: dict[str, DataFrame], root: str, wanted: list[tuple[str, dt.date]]) -> None:
+    """Write the gold extracts of the given facts and months (first days), several at a time."""
+    def export(item: tuple[str, dt.date]) -> None:
+        fact, month = item
+        first, last, label = month_bounds(month.year, month.month)
+        extracts.write_gold(facts[fact].where(F.col("dateid").between(key_of(first), key_of(last))), root, fact, label)
+
+    with ThreadPoolExecutor(EXPORTS_AT_ONCE) as pool:
+        list(pool.map(export, wanted))
+
+
+def restate_gold(spark: SparkSession, facts: dict[str, DataFrame], root: str, as_of: dt.date | str | None) -> DataFrame:
+    """Correct the published sales and logistics extracts of the months before ``as_of``.
+
+    Late orders and deliveries change months that are already published.  All
+    extracts of a fact are compared with its current rows in one pass, as
+    multisets; only those that differ are written again.  Returns one row for
+    each of them: ``fact, file_name``, the published rows that no longer hold
+    (``removed_rows``) and the current rows that were missing (``added_rows``).
+    """
+    this_month = key_of(as_date(as_of).replace(day=1))
+    found = []
+    for fact in ("sales", "logistics"):
+        columns = [name for name, _ in extracts.GOLD_TYPES[fact]]
+        day = F.to_date(F.col("dateid").cast("string"), "yyyyMMdd")
+        name = F.concat(F.lit(extracts.GOLD_DATASETS[fact] + "_"), F.date_format(day, "MMMM_yyyy"))
+        current = facts[fact].where(F.col("dateid") < this_month).select(name.alias("file_name"), *columns)
+        counted = (extracts.read_all_gold(spark, root, fact).withColumn("published", F.lit(1))
+                   .unionByName(current.withColumn("current", F.lit(1)), allowMissingColumns=True)
+                   .groupBy("file_name", *columns).agg(F.count("published").alias("published"), F.count("current").alias("current")))
+        changed = (counted.where("published <> current").groupBy("file_name")
+                   .agg(F.sum(F.when(F.col("current") == 0, F.col("published")).otherwise(0)).alias("removed_rows"),
+                        F.sum(F.when(F.col("published") == 0, F.col("current")).otherwise(0)).alias("added_rows"),
+                        F.trunc(F.min(day), "month").alias("month")))
+        found += [(fact, *row) for row in changed.collect()]  # one row per changed extract
+    export_months(facts, root, [(fact, month) for fact, *_, month in found])
+    return _summary(spark, [row[:-1] for row in found], "fact string, file_name string, removed_rows bigint, added_rows bigint")
+
+
 def store_facts(store: Store, as_of: dt.date | str | None, month_only: bool = False) -> dict[str, DataFrame]:
     """The three facts computed straight from the operational store.
 

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gasket import store as st
-from gasket.functions.dates import as_date
-from gasket.operators import analytics, exports, warehouse
+from gasket.operators import analytics, custody, exports, planning, warehouse
 from gasket.store import Store
 
 # Default run date: the 15th of January 2026, whose monthly close covers
@@ -117,11 +116,17 @@ def dim_driver(spark: SparkSession, store_dir: str, publish: bool = True, out_ro
 
 def dim_cylindertype(spark: SparkSession, store_dir: str, publish: bool = True,
                      out_root: str | None = None) -> DataFrame:
-    """Cylinder types in use (the store carries no cylinder-type table)."""
+    """Cylinder types: id, name and volume."""
     return _dimension(spark, "cylindertypedimension",
                       warehouse.dim_cylindertype(Store(spark, store_dir).table(st.CYLINDER_TYPES)), publish, out_root)
 
 
+def dim_date(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE, publish: bool = True,
+             out_root: str | None = None) -> DataFrame:
+    """The calendar: every day from the first to the last order date or ``as_of``."""
+    return _dimension(spark, "datedimension", warehouse.calendar(Store(spark, store_dir).table(st.ORDERS), as_of), publish, out_root)
+
+
 def cylinder_status(spark: SparkSession, store_dir: str, out_root: str | None = None) -> DataFrame:
     """Every cylinder's serial number and recomputed status, written as the
     next version of the cylinder table."""
@@ -550,7 +555,7 @@ def star_schema(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE) -> dict[s
         "cylindertypedimension": dim_cylindertype(spark, store_dir, publish=False),
         "paymentdimension": dim_payment(spark, store_dir, publish=False),
         "driverdimension": dim_driver(spark, store_dir, publish=False),
-        "datedimension": warehouse.dim_date(spark, *jobs.calendar_range(s, as_date(as_of))),
+        "datedimension": dim_date(spark, store_dir, as_of, publish=False),
         "salesfacttable": facts["sales"], "inventoryfacttable": facts["inventory"],
         "logisticsfacttable": facts["logistics"],
     }
@@ -580,6 +585,15 @@ def job_operational_load(spark: SparkSession, store_dir: str, out_root: str | No
     return jobs.load_operational(spark, Store(spark, store_dir), _listing(spark, store_dir), root)
 
 
+def job_daily_refresh(spark: SparkSession, store_dir: str, as_of=dt.date(2026, 1, 31), out_root: str | None = None) -> DataFrame:
+    """Load the landing files and bring the warehouse up to date; each fact's rows and control total per day."""
+    from gasket.plans import jobs
+    from gasket.session import scratch_dir
+    root = (out_root or scratch_dir(spark, "daily")).rstrip("/")
+    return jobs.refresh_daily(spark, Store(spark, store_dir), _listing(spark, store_dir), f"{root}/store",
+                              f"{root}/warehouse", as_of)
+
+
 # -------------------------------------------------------------- price model
 
 def price_training_set(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE) -> DataFrame:
@@ -651,3 +665,44 @@ def overdue_cylinders(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE, day
     s = Store(spark, store_dir)
     return analytics.overdue_cylinders(s.table(st.ORDER_LINES), s.table(st.ORDERS), s.table(st.DELIVERIES),
                                        s.table(st.ACCOUNTS), as_of, days)
+
+
+# ------------------------------------------------- cylinders, audit, planning
+
+def complaint_delivery_trace(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Each complaint with the order, branch and driver that last brought the cylinder out, for safety follow-up."""
+    s = Store(spark, store_dir)
+    return custody.trace_complaints(complaint_table(spark, store_dir), s.table(st.ORDER_LINES), s.table(st.ORDERS),
+                                    s.table(st.DELIVERIES))
+
+
+def branch_stock_turnover(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Days that cylinders wait between pickup and next delivery, per branch, to size branch stock."""
+    s = Store(spark, store_dir)
+    return custody.stock_turnover(s.table(st.BRANCHES), s.table(st.ORDER_LINES), s.table(st.ORDERS), s.table(st.DELIVERIES))
+
+
+def cylinders_out_daily(spark: SparkSession, store_dir: str, first=dt.date(2022, 1, 1), last=dt.date(2025, 12, 31)) -> DataFrame:
+    """Cylinders out with customers on each day, for the years before inventory snapshots began."""
+    s = Store(spark, store_dir)
+    return custody.out_daily(s.table(st.CYLINDERS), s.table(st.ORDER_LINES), s.table(st.ORDERS), s.table(st.DELIVERIES), first, last)
+
+
+def operational_audit(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Stored orders and lines that facts would silently drop or miscount, with the rule that each breaks."""
+    s = Store(spark, store_dir)
+    return custody.audit(*map(s.table, (st.ORDERS, st.ORDER_LINES, st.DELIVERIES, st.CYLINDERS, st.ACCOUNTS, st.BRANCHES,
+                                        st.PAYMENT_METHODS)))
+
+
+def branch_demand_forecast(spark: SparkSession, store_dir: str, month=dt.date(2025, 12, 1)) -> DataFrame:
+    """Expected order lines per branch and product in ``month``, beside what was sold."""
+    s = Store(spark, store_dir)
+    demand = planning.monthly_demand(s.table(st.ORDER_LINES), s.table(st.ORDERS), s.table(st.CYLINDERS))
+    return planning.forecast_demand(demand, s.table(st.BRANCHES), s.table(st.PRODUCTS), month)
+
+
+def refill_due(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE) -> DataFrame:
+    """Active customers who have gone longer than usual without ordering, for salespeople to call."""
+    s = Store(spark, store_dir)
+    return planning.refill_due(s.table(st.ACCOUNTS), s.table(st.ORDERS), as_of)

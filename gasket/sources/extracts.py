@@ -8,7 +8,7 @@ gets a header-only CSV file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 GOLD_DATASETS = {"sales": "SalesFactTable", "inventory": "InventoryFactTable", "logistics": "LogisticsFactTable"}
@@ -77,6 +77,18 @@ def read_gold(spark: SparkSession, root: str, fact: str, month: str, year: int)
     fact = fact.strip().lower()
     path = f"{root.rstrip('/')}/gold/{extract_name(GOLD_DATASETS[fact], _label(month, year))}"
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return raw.select(*_typed(raw, fact))
+
+
+def read_all_gold(spark: SparkSession, root: str, fact: str) -> DataFrame:
+    """Every published extract of a fact in one DataFrame, with its name in ``file_name``."""
+    raw = spark.read.option("header", True).csv(f"{root.rstrip('/')}/gold/{GOLD_DATASETS[fact]}_*")
+    name = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    return raw.select(name.alias("file_name"), *_typed(raw, fact))
+
+
+def _typed(raw: DataFrame, fact: str) -> list[Column]:
+    """An extract's columns by name, with their types."""
     cols = []
     for name, typ in GOLD_TYPES[fact]:
         text = F.col(name) if name in raw.columns else F.lit(None).cast("string")
@@ -86,7 +98,7 @@ def read_gold(spark: SparkSession, root: str, fact: str, month: str, year: int)
         else:
             typed = text.try_cast(typ)
         cols.append(typed.alias(name))
-    return raw.select(*cols)
+    return cols
 
 
 def read_work(spark: SparkSession, root: str, table: str, month: str, year: int) -> DataFrame:

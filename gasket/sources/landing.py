@@ -16,6 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gasket.sources.files import empty_files, relocate
+from gasket.sources.tables import path_exists
+
 # Feed name -> folder (relative to the landing root) that the web forms write.
 FEEDS = {
     "Customer": "sensitive/Customer",
@@ -164,7 +167,6 @@ def read_landing_dir(spark: SparkSession, root: str, feeds: list[str] | None = N
     ``object_key`` is the path relative to ``root``.
     """
     from gasket.session import scratch_dir
-    from gasket.sources.tables import path_exists
     root, copies = root.rstrip("/"), scratch_dir(spark, "renamed")
     frames = []
     for feed in feeds or list(FEEDS):
@@ -175,9 +177,17 @@ def read_landing_dir(spark: SparkSession, root: str, feeds: list[str] | None = N
         if copy_hidden(spark, folder, f"{copies}/{feed}"):
             folders.append(f"{copies}/{feed}")
         frames.append(spark.read.option("wholetext", True).text(folders).select(*listing_columns(FEEDS[feed])))
+        frames.append(empty_submissions(spark, root, feed))
     return reduce(DataFrame.unionByName, frames)
 
 
+def empty_submissions(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """Listing rows of a feed's empty files, which Spark's readers leave out; a failed upload must not go unseen."""
+    folder = FEEDS[feed]
+    found = [(f"{folder}/{name}", written, "") for name, written in empty_files(f"{root.rstrip('/')}/{folder}")]
+    return spark.createDataFrame(found, LISTING_SCHEMA)
+
+
 # Name of a copy that readers see: the original's time of writing in milliseconds, then its name.
 RENAMED = r"^renamed-(\d+)-(?=[_.])"
 
@@ -191,16 +201,12 @@ def copy_hidden(spark: SparkSession, folder: str, target: str) -> bool:
     Returns whether ``target`` exists, that is, holds copies.
     """
     context = spark.sparkContext
-    fs, conf = context._jvm.org.apache.hadoop.fs, context._jsc.hadoopConfiguration()
-    source, goal = fs.Path(folder), fs.Path(target)
-    here, there = source.getFileSystem(conf), goal.getFileSystem(conf)
-    for status in here.globStatus(fs.Path(source, "[_.]*.json")) or []:
-        name = f"renamed-{status.getModificationTime()}-{status.getPath().getName()}"
-        if status.isFile() and not there.exists(fs.Path(goal, name)):
-            part = fs.Path(goal, "_" + name)  # unseen until it is whole
-            fs.FileUtil.copy(here, status.getPath(), there, part, False, True, conf)
-            there.rename(part, fs.Path(goal, name))
-    return there.exists(goal)
+    path, conf = context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+    hidden = path(folder).getFileSystem(conf).globStatus(path(folder, "[_.]*.json")) or []
+    pairs = [(s.getPath().getName(), f"renamed-{s.getModificationTime()}-{s.getPath().getName()}") for s in hidden if s.isFile()]
+    if pairs:
+        relocate(spark.createDataFrame(pairs, "source string, target string"), folder, target, copy=True).foreach(lambda row: None)
+    return path_exists(spark, target)
 
 
 def listing_columns(folder: str) -> list[Column]:
