@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gasket.llm import ann, encoding, line_dedup, packing, phrase_dedup, quality, simhash, suffix_dedup, top_k
+from gasket.llm import ann, encoding, infill, line_dedup, merkle, packing, phrase_dedup, quality, simhash, suffix_dedup, top_k
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -62,3 +64,26 @@ def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 def embedding_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 5 largest integer inner products for every fiftieth embedding."""
     return top_k.largest_products(_table(spark, sf_dir, "embeddings"))
+
+
+def documents_with_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's proof in the table's Merkle manifest, tried on documents of which a fifth has been tampered with.
+
+    Tampering, which the check must notice, lower-cases a text's A-Z.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = _table(spark, sf_dir, "documents").select(*columns)
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    text = F.when(tampered, F.translate("text", ascii_uppercase, ascii_lowercase)).otherwise(F.col("text"))
+    docs = docs.withColumn("seen", merkle.row_digest(*map(F.col, columns[:-1]), text))
+    found = merkle.manifest(docs, "source", "doc_id", columns, keep=("doc_id", "seen"))
+    found = found.withColumn("folded_root", merkle.fold(F.col("seen"), F.col("path")))
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.proof(F.col("path")), 256).alias("proof_sha256"),
+                        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def infilling_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of each document in its fill-in-the-middle form and of the text restored from it."""
+    found = infill.cut_middles(_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(infill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
