@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gasket.llm import ann, encoding, infill, line_dedup, merkle, packing, phrase_dedup, quality, simhash, suffix_dedup, top_k
+from gasket.llm import ann, encoding, infill, line_dedup, merkle, packing, phrase_dedup, quality, simhash, suffix_dedup, top_k, toxicity
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -87,3 +87,11 @@ def infilling_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = infill.cut_middles(_table(spark, sf_dir, "documents"))
     return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
                         F.sha2(infill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity; a fifth of the documents, marked ``held_out``, is kept out of the training."""
+    docs, held_out = _table(spark, sf_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scorer = toxicity.fit(docs, _table(spark, sf_dir, "labels").where(~held_out))
+    return toxicity.score(docs, scorer).select("doc_id", held_out.alias("held_out"), "score",
+                                               (F.col("score") >= 0.5).cast("int").alias("predicted"))
