@@ -74,20 +74,21 @@ class Scorer:
 def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> Scorer:
     """Train on the labelled rows of ``docs`` (``doc_id``, ``text``), of which a bounded sample reaches the driver.
 
-    At most ``FIT_DOCUMENTS`` of each class, the same ones each time, give at
-    most ``FIT_WINDOWS`` windows each.  A window has its document's label; the
+    At most ``FIT_DOCUMENTS`` labels of each class, the same ones each time,
+    give at most ``FIT_WINDOWS`` windows each.  A window has its document's label; the
     line from highest window to score is fitted to these documents, weighted
     as the classes are among all labels.  Null
     labels and texts are left out.  Without both classes every score is the
     share of toxic rows.
     """
     known = labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).cast("int").alias("_label"))
-    rows = docs.where("text is not null").select("doc_id", "text").join(known, "doc_id")
     totals = dict(known.groupBy("_label").count().collect())
-    spread = F.udf(_sampled, "array<string>", useArrow=False)
-    chosen = [rows.where(F.col("_label") == value).orderBy(F.xxhash64("doc_id", F.lit(7)), "text").limit(FIT_DOCUMENTS)
+    chosen = [known.where(F.col("_label") == value).orderBy(F.xxhash64("doc_id", F.lit(7)), "doc_id").limit(FIT_DOCUMENTS)
               for value in (0, 1)]
-    found = chosen[0].union(chosen[1]).select("_label", spread("text").alias("windows")).collect()
+    spread = F.udf(_sampled, "array<string>", useArrow=False)
+    # The chosen ids are few, so the documents stay where they are and only the windows leave their tasks.
+    rows = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+    found = sorted(rows.select("_label", spread("text").alias("windows")).collect())
     targets = np.array([r["_label"] for r in found], np.float32)
     if len(set(targets)) < 2:
         share = min(max(float(targets.mean()) if len(targets) else 0.0, 0.01), 0.99)
