@@ -82,17 +82,17 @@ def split(df: DataFrame, test: float = 0.33, seed: int = 42) -> DataFrame:
     return df.withColumn("side", side)
 
 
-ROWS_PER_PARTITION = 1_000
+ROWS_PER_PARTITION = 2_000
 
 
-def fit(train: DataFrame, trees: int = 100, depth: int = 5, seed: int = 42) -> PipelineModel:
-    """A random forest of ``price`` on ``features``; every split considers every feature.
+def fit(train: DataFrame, trees: int = 30, depth: int = 5, seed: int = 42) -> PipelineModel:
+    """A random forest of ``price`` on ``features``; every split considers a third of them.
 
     MLlib merges statistics of all features from every partition on each pass,
     so partitions hold about ``ROWS_PER_PARTITION`` rows.
     """
     forest = RandomForestRegressor(featuresCol="features", labelCol="price", numTrees=trees, maxDepth=depth,
-                                   featureSubsetStrategy="all", seed=seed)
+                                   featureSubsetStrategy="onethird", seed=seed)
     return Pipeline(stages=[forest]).fit(train.repartition(train.count() // ROWS_PER_PARTITION + 1))
 
 
