@@ -12,6 +12,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gasket.session import scratch_dir
+
 GRAMS = (3, 4, 5)
 FEATURES = 1 << 14
 
@@ -53,9 +55,13 @@ def train(labelled: DataFrame) -> PipelineModel:
     """Fit the classifier to a small table of ``url`` and ``label`` (1: block); null labels are left out."""
     rows = labelled.where("label is not null").select(
         _grams(*parts(F.col("url"))).alias("grams"), F.col("label").cast("double").alias("label")).coalesce(1)
-    return Pipeline(stages=[
+    model = Pipeline(stages=[
         HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features"),
         LogisticRegression(regParam=0.01, maxIter=40)]).fit(rows)
+    # A fitted model holds on to its session, which can't be sent to executors once it has observed a write.  A stored one doesn't.
+    path = scratch_dir(labelled.sparkSession, "url-filter")
+    model.save(path)
+    return PipelineModel.load(path)
 
 
 def judge(pages: DataFrame, model: PipelineModel, rules: tuple[Rule, ...] = RULES, threshold: float = 0.5) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 from itertools import permutations
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from gasket.llm import line_dedup, quality, url_filter
@@ -118,3 +119,12 @@ def test_quality_on_held_out_documents(spark):
     assert quality.select(docs.limit(0), model).collect() == []
     none = quality.fit(docs, spark.createDataFrame([], "doc_id long, quality int, toxic int"))
     assert quality.select(docs, none).count() == docs.count()
+
+
+def test_urls_after_an_observed_write(spark):
+    seen = Observation("seen")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).write.format("noop").mode("overwrite").save()
+    assert seen.get == {"n": 3}
+    urls = spark.createDataFrame([("http://bad.example/x", 1), ("http://good.example/y", 0)], "url string, label int")
+    found = url_filter.judge(urls.withColumn("page_id", F.lit(1)), url_filter.train(urls), rules=()).collect()
+    assert len(found) == 2
