@@ -101,8 +101,8 @@ def apply_resolutions(current: DataFrame, batch: DataFrame) -> tuple[DataFrame,
     where none applied.
     """
     accepted = batch.where(F.col("reject_reason").isNull())
-    last = pick(accepted.select("SerialNo", "ComplaintID", "source_file", "last_modified", "IsReplaced", "MaintenanceComments"),
-                KEY, ["source_file", "last_modified"], keep="last")
+    order = [c for c in ("source_file", "last_modified") if c in batch.columns]  # a file may have been written again
+    last = pick(accepted.select(*KEY, *order, "IsReplaced", "MaintenanceComments"), KEY, order, keep="last")
     res = last.select(F.col("SerialNo").alias("_r_serial"), F.col("ComplaintID").alias("_r_id"),
                       F.lit(True).alias("_r_hit"), F.col("IsReplaced").alias("_r_replaced"),
                       F.col("MaintenanceComments").alias("_r_comments"))
