@@ -55,6 +55,28 @@ def trace_complaints(items: DataFrame, order_lines: DataFrame, orders: DataFrame
         returned.alias("returned"))
 
 
+def locate_recalled(items: DataFrame, order_lines: DataFrame, orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Where each cylinder is that a complaint marks for replacement, by its last delivery.
+
+    It is with the customer until that delivery's pickup, then at the branch;
+    ``unknown`` without any delivery.  ``pending_orders`` are still to be
+    delivered.  Serial numbers match exactly.  Each cylinder's orders are
+    reduced to one row before the shuffle.
+    """
+    recalled = items.where(F.col("IsReplaced") & (F.col("SerialNo") != "")).groupBy(F.col("SerialNo").alias("serialno")).agg(
+        F.count(F.lit(1)).alias("complaints"))
+    named = order_lines.select("orderid", "serialno").join(recalled.select("serialno"), "serialno", "left_semi").distinct()
+    moves = (named.join(orders.select("orderid", "customerid", "branchid", "logisticsid"), "orderid")
+             .join(deliveries.select("logisticsid", "deliverydate", "pickupdate"), "logisticsid", "left"))
+    trip = F.struct("deliverydate", "orderid", "customerid", "branchid", "pickupdate")
+    delivered = F.col("deliverydate").isNotNull()
+    last = moves.groupBy("serialno").agg(F.max(F.when(delivered, trip)).alias("last"), F.count_if(~delivered).alias("pending"))
+    location = (F.when(F.col("last").isNull(), "unknown").when(F.col("last.pickupdate").isNull(), "customer").otherwise("branch"))
+    return recalled.join(last, "serialno", "left").select(
+        "serialno", "complaints", location.alias("location"), "last.orderid", "last.customerid", "last.branchid",
+        "last.deliverydate", F.coalesce("pending", F.lit(0).cast("bigint")).alias("pending_orders"))
+
+
 # ------------------------------------------------------------ next delivery
 
 def stock_turnover(branches: DataFrame, order_lines: DataFrame, orders: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ into a single task.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -61,6 +62,24 @@ def assign_ids(df: DataFrame, order: list[str | Column], start: Column | int, na
     return out.withColumn(name, (base + F.col("_before") + F.col("_pos")).cast("long")).drop("_part", "_pos", "_before")
 
 
+def rank_and_total(df: DataFrame, order: list[Column], value: str, rank: str, before: str) -> tuple[DataFrame, Decimal | None]:
+    """Number rows ``1, 2, ...`` in ``order``, each with the exact sum of ``value`` over the rows before it.
+
+    ``order`` must be a total order of the rows.  The sum over all rows comes
+    second (NULL without rows).
+    """
+    pos = _positions(df, order)
+    per_part = pos.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"), F.sum(value).alias("_sum"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select("_part", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_rows"),
+                              F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_total"))
+    within = F.sum(value).over(Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1))
+    out = (pos.withColumn(before, F.coalesce(within, F.lit(0))).join(F.broadcast(offsets), "_part")
+           .withColumn(rank, (F.col("_rows") + F.col("_pos") + 1).cast("long"))
+           .withColumn(before, F.col(before) + F.col("_total")))
+    return out.drop("_part", "_pos", "_rows", "_total"), per_part.agg(F.sum("_sum")).first()[0]
+
+
 def number_within(df: DataFrame, keys: list[str], order: list[str | Column], name: str,
                   offsets: DataFrame | None = None) -> DataFrame:
     """Number rows ``1, 2, ...`` within each key in ``order``.

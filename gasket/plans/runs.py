@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gasket import store as st
-from gasket.operators import analytics, custody, exports, planning, warehouse
+from gasket.operators import analytics, custody, exports, planning, sales, warehouse
 from gasket.store import Store
 
 # Default run date: the 15th of January 2026, whose monthly close covers
@@ -706,3 +706,38 @@ def refill_due(spark: SparkSession, store_dir: str, as_of=CLOSE_DATE) -> DataFra
     """Active customers who have gone longer than usual without ordering, for salespeople to call."""
     s = Store(spark, store_dir)
     return planning.refill_due(s.table(st.ACCOUNTS), s.table(st.ORDERS), as_of)
+
+
+def order_lead_time(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Days that customers wait from order to delivery, per branch and month."""
+    s = Store(spark, store_dir)
+    return sales.order_lead_time(s.table(st.ORDERS), s.table(st.DELIVERIES))
+
+
+def price_deviations(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Order lines priced more than a tenth off what their product usually cost that month: typing errors or discounts."""
+    s = Store(spark, store_dir)
+    return sales.price_deviations(s.table(st.ORDER_LINES), s.table(st.ORDERS), s.table(st.CYLINDERS))
+
+
+def customer_abc(spark: SparkSession, store_dir: str, year: int = 2025) -> DataFrame:
+    """Customers ranked by a year's revenue, to see which few carry most of the sales."""
+    s = Store(spark, store_dir)
+    return sales.customer_abc(*map(s.table, (st.ORDERS, st.BRANCHES, st.ORDER_LINES, st.CYLINDERS)), year)
+
+
+def area_revenue_growth(spark: SparkSession, store_dir: str, year: int = 2025) -> DataFrame:
+    """Revenue by region, province and city where customers live, with growth on the year before."""
+    s = Store(spark, store_dir)
+    return sales.area_revenue_growth(*map(s.table, (st.ORDERS, st.BRANCHES, st.ORDER_LINES, st.CYLINDERS, st.ACCOUNTS,
+                                                    st.AREAS)), year)
+
+
+def job_cylinder_recall(spark: SparkSession, store_dir: str, out_root: str | None = None) -> DataFrame:
+    """Load the landing files, then find where every cylinder marked for replacement is now, to withdraw it."""
+    from gasket.session import scratch_dir
+    root = (out_root or scratch_dir(spark, "recall")).rstrip("/")
+    items = job_complaint_load(spark, store_dir, f"{root}/complaints")
+    job_operational_load(spark, store_dir, f"{root}/store")
+    s = Store(spark, store_dir, f"{root}/store")
+    return custody.locate_recalled(items, s.table(st.ORDER_LINES), s.table(st.ORDERS), s.table(st.DELIVERIES))
