@@ -17,6 +17,8 @@ from gasket import store as st
 from gasket.functions.dates import as_date, key_of, month_bounds, previous_month
 from gasket.operators import complaints as cp
 from gasket.operators import exports, loads, warehouse
+from gasket.operators.recovery import mend_orders
+from gasket.operators.resolve import resolve_orders
 from gasket.operators.settlement import FEEDS, SettledFiles, records_of, settlement
 from gasket.operators.validate import checked
 from gasket.session import reliable_checkpoint
@@ -123,6 +125,47 @@ def load_operational(spark: SparkSession, store: Store, listing: DataFrame, out_
     return _summary(spark, written, "table string, row_count bigint")
 
 
+
+def recover_orders(spark: SparkSession, store: Store, listing: DataFrame, out_root: str) -> DataFrame:
+    """Load the order feed, then the forms that it rejects only for the writing of a name or serial number.
+
+    One row per rejected form that can be read: ``object_key``, ``outcome``
+    (``recovered``, ``repeated`` or ``rejected``), ``customerid``, ``branchid``
+    and ``order_value``.  Orders, their lines and empty delivery records are
+    added to the tables under ``out_root``, with the changed months for the
+    next warehouse build.  Each run's outcomes, with reasons, are a version of
+    the table ``recovered_orders`` there.  A repeated run recovers nothing.
+    """
+    out = out_root.rstrip("/")
+    store = Store(spark, store.root, out)
+    masters = [store.table(name) for name in (st.BRANCHES, st.ACCOUNTS, st.PAYMENT_METHODS, st.CYLINDERS)]
+    batch = reliable_checkpoint(checked(feed_files(listing, ["Orders"]), "Orders"))
+    _, new, outcomes = loads.load_orders(store.table(st.ORDERS), batch, *masters)
+    new = reliable_checkpoint(new)
+    rejected = batch.where(~F.col("corrupt")).join(outcomes.where("outcome = 'rejected'"), "object_key", "left_semi")
+    mended = reliable_checkpoint(mend_orders(rejected, *masters))
+    stored = store.table(st.ORDERS).select(*loads.ORDER_COLUMNS).unionByName(new.select(*loads.ORDER_COLUMNS))
+    _, recovered, fates = loads.load_orders(stored, mended, *masters)
+    recovered = reliable_checkpoint(recovered)
+
+    fate = F.col("outcome")
+    outcome = F.when(fate == "loaded", "recovered").when(fate == "skipped", "repeated").otherwise(fate)
+    ids = resolve_orders(mended, *masters[:3]).select("object_key", "customerid", "branchid")
+    sums = loads.order_lines(mended).groupBy("object_key").agg(warehouse.exact_money_sum("price").alias("sum"))
+    value = F.when(fate == "loaded", F.coalesce("sum", F.lit(0))).cast("decimal(22,2)")
+    report = fates.join(ids, "object_key").join(sums, "object_key", "left").select(
+        "object_key", outcome.alias("outcome"), "reason", "customerid", "branchid", value.alias("order_value"))
+    outcome_table = VersionedTable(spark, f"{out}/recovered_orders")
+    outcome_table.write(report)
+
+    added = new.unionByName(recovered)
+    lines, trips = (a.unionByName(b) for a, b in zip(loads.load_children(new, batch), loads.load_children(recovered, mended)))
+    note_months(VersionedTable(spark, f"{out}/{CHANGED_MONTHS}"), added)
+    for name, rows in ((st.ORDERS, added.select(*loads.ORDER_COLUMNS)), (st.ORDER_LINES, lines), (st.DELIVERIES, trips)):
+        VersionedTable(spark, f"{out}/{name}").append(rows, [store.path(name)])
+    return outcome_table.read().drop("reason")
+
+
 # ------------------------------------------------------------ warehouse build
 
 def build_warehouse(spark: SparkSession, store: Store, warehouse_dir: str, as_of: dt.date | str | None) -> DataFrame:

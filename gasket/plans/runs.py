@@ -741,3 +741,10 @@ def job_cylinder_recall(spark: SparkSession, store_dir: str, out_root: str | Non
     job_operational_load(spark, store_dir, f"{root}/store")
     s = Store(spark, store_dir, f"{root}/store")
     return custody.locate_recalled(items, s.table(st.ORDER_LINES), s.table(st.ORDERS), s.table(st.DELIVERIES))
+
+
+def job_order_recovery(spark: SparkSession, store_dir: str, out_root: str | None = None) -> DataFrame:
+    """Load the order forms that fail only because a name or serial number is in other case or has stray spaces."""
+    from gasket.plans import jobs
+    from gasket.session import scratch_dir
+    return jobs.recover_orders(spark, Store(spark, store_dir), _listing(spark, store_dir), out_root or scratch_dir(spark, "store"))
