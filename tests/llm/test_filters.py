@@ -16,14 +16,14 @@ def frame(spark, rows):
     return spark.createDataFrame([("l", i, t, 1, "i", "r") for i, t in rows], DOCS)
 
 
-def brute_lines(rows, n=3):
+def brute_lines(rows, n=3, size=20):
     seen, out = {}, {}
     for i, text in sorted(rows, key=lambda r: r[0]):
         lines = (text or "").split("\n")
-        full = [k for k, x in enumerate(lines) if x.strip(" ")]
+        full = [k for k, x in enumerate(lines) if x.strip(" \t\r\v\f")]
         gone = set()
         runs = [full[s:s + n] for s in range(max(1, len(full) - n + 1))]
-        for places in runs + [[k] for k in full if len(lines[k].strip(" ").encode()) >= 20]:
+        for places in runs + [[k] for k in full if len(lines[k].strip(" \t\r\v\f").encode()) >= size]:
             run = tuple(lines[k] for k in places)
             if seen.setdefault(run, (i, places)) != (i, places):
                 gone.update(places)
@@ -50,6 +50,14 @@ def test_single_lines_and_short_texts(spark):
     assert {i: n for i, (_, n) in got.items()} == {1: 0, 2: 1, 3: 0, 4: 2, 5: 0, 6: 1, 7: 0, 8: 1, 9: 2, 10: 0}
 
 
+def test_blank_lines_of_other_systems_and_any_line(spark):
+    rows = [(1, "a\r\n\r\nb\r\n\t\r\nc\r\nd"), (2, "z\r\na\r\nb\r\n\r\nc\r\n"), (3, "\r\n\r\n\r\n"), (4, "\r\n\r\n\r\n\t"), (5, "d\nq\nd")]
+    for size, gone in ((20, {1: 0, 2: 3, 3: 0, 4: 0, 5: 0}), (1, {1: 0, 2: 3, 3: 0, 4: 0, 5: 2})):
+        got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.drop_repeated_lines(frame(spark, rows), line_bytes=size).collect()}
+        assert got == brute_lines(rows, size=size)
+        assert {i: n for i, (_, n) in got.items()} == gone
+
+
 def test_repeated_rows_and_null_ids_keep_their_lines(spark):
     rows = [(1, "p\nq\nr\ns")] * 2 + [(None, "t\nu\nv"), (None, "t\nu\nv")]
     assert {r.removed_lines for r in line_dedup.drop_repeated_lines(frame(spark, rows)).collect()} == {0}
