@@ -41,15 +41,19 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     a hash of their text.
     """
     late = F.xxhash64("text").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)  # above any id in use
-    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), late))
-    firsts = simhash.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).select(
-        F.col("component_id").alias("_key")).distinct()
-    return keyed.join(firsts, "_key", "left_semi").dropDuplicates(["_key", "text"]).select(*docs.columns)
+    keyed = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("long"), late).alias("key"), "text")
+    firsts = simhash.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text")).select(
+        F.col("component_id").alias("key")).distinct()
+    return keyed.join(firsts, "key", "left_semi").dropDuplicates(["key", "text"]).select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 35 words that stand elsewhere in the corpus."""
-    return _with_text_of(phrase_dedup.drop_repeated_passages(docs), docs.columns)
+    """Cut passages of 35 words that stand elsewhere in the corpus, and documents of which nothing is left.
+
+    Null and empty texts come out empty; they lose nothing and stay.
+    """
+    found = phrase_dedup.drop_repeated_passages(docs)
+    return _with_text_of(found.where(F.col("n_removed").eqNullSafe(0) | F.col("text").rlike(r"\S")), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
