@@ -35,3 +35,12 @@ def test_one_of_each_group(spark, small):
     assert len({r.text for r in got}) == 7
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), small).collect() == [], name
+
+
+def test_documents_of_repeated_passages_alone_go(spark, small):
+    passage = " ".join(f"word{i}" for i in range(60))  # invented
+    rows = [(1, passage, "k"), (2, f"{passage} and more", "k"), (3, "", "k"), (4, None, "k"), (5, "alone", "k")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _key string")
+    got = corpus_pipeline.drop_repeated_passages(spark, docs, small)
+    assert {r.doc_id: r.text for r in got.collect()} == {2: "and more", 3: "", 4: "", 5: "alone"}
+    assert {r._key for r in corpus_pipeline.keep_one_of_each_group(spark, docs, small).collect()} == {"k"}
