@@ -10,6 +10,8 @@ an item came from, so replaying a file adds nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -158,6 +160,11 @@ class ComplaintTable:
         """Add the accepted resolutions."""
         self._resolutions.append(batch.where("reject_reason is null"))
 
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Publish the stored complaints as ``change`` returns them; resolutions stay."""
+        if self._complaints.exists():
+            self._complaints.write(change(self._complaints.read()))
+
 
 def find(items: DataFrame, serial: str, complaint_id: int) -> DataFrame:
     """The item with this exact serial number and id, or no row."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gasket import store as st
 from gasket.functions.dates import as_date, key_of, month_bounds, previous_month
 from gasket.operators import complaints as cp
-from gasket.operators import exports, loads, warehouse
+from gasket.operators import erasure, exports, loads, warehouse
 from gasket.operators.recovery import mend_orders
 from gasket.operators.resolve import resolve_orders
 from gasket.operators.settlement import FEEDS, SettledFiles, records_of, settlement
@@ -307,6 +307,30 @@ def _add_complaint_records(spark: SparkSession, complaints: DataFrame, resolutio
     return table.items()
 
 
+def erase_customers(spark: SparkSession, store: Store, erased: DataFrame, out_root: str, table_root: str) -> DataFrame:
+    """Remove the personal data of customers (``erased``: their ``customerid``) from the landing files and tables.
+
+    Writes new versions, under ``out_root``, of the landing listing without any
+    version of their files, of the customer table and of the customer
+    dimension, and rewrites the complaint table under ``table_root``.  The
+    files go first and the names that find them last, so a run that was cut
+    off can be repeated.  Facts hold ids only and stay as they are.  Earlier
+    versions of the tables still hold the data until they are deleted.
+    Returns one row per erased customer with the number of files removed.
+    """
+    out = out_root.rstrip("/")
+    store = Store(spark, store.root, out)
+    accounts, listing = store.table(st.ACCOUNTS), store.table(st.LANDING_FILES)
+    erased = reliable_checkpoint(erased.select("customerid").distinct())
+    files = reliable_checkpoint(erasure.files_of(listing, accounts, erased))
+    cp.ComplaintTable(spark, table_root).rewrite(lambda items: erasure.erase_complaints(items, files, accounts, erased))
+    VersionedTable(spark, f"{out}/{st.LANDING_FILES}").write(listing.join(files, "object_key", "left_anti").select(*listing.columns))
+    remaining = VersionedTable(spark, f"{out}/{st.ACCOUNTS}")
+    remaining.write(erasure.erase_accounts(accounts, erased))
+    VersionedTable(spark, f"{out}/customerdimension").write(warehouse.dim_customer(remaining.read(), store.table(st.SALESPEOPLE)))
+    return erasure.erasure_report(files, erased)
+
+
 def settle_complaint_files(spark: SparkSession, landing_root: str, table_root: str) -> DataFrame:
     """Load the complaint and resolution files of a landing folder, and set every one of them aside.
 

@@ -748,3 +748,14 @@ def job_order_recovery(spark: SparkSession, store_dir: str, out_root: str | None
     from gasket.plans import jobs
     from gasket.session import scratch_dir
     return jobs.recover_orders(spark, Store(spark, store_dir), _listing(spark, store_dir), out_root or scratch_dir(spark, "store"))
+
+
+def job_customer_erasure(spark: SparkSession, store_dir: str, out_root: str | None = None) -> DataFrame:
+    """Erase the personal data of inactive customers from landing files, customers and complaints; their sales still count."""
+    from gasket.plans import jobs
+    from gasket.session import scratch_dir
+    root = (out_root or scratch_dir(spark, "erasure")).rstrip("/")
+    job_complaint_load(spark, store_dir, f"{root}/complaints")
+    s = Store(spark, store_dir, f"{root}/store")
+    inactive = s.table(st.ACCOUNTS).where("customerstatus = 'Inactive'")
+    return jobs.erase_customers(spark, s, inactive, f"{root}/store", f"{root}/complaints")
