@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gasket.functions.dates import as_date
+from gasket.operators.lookup import growing
+from gasket.session import reliable_checkpoint
 
 HISTORY_MONTHS = 12  # months that the forecast looks back on
 HALF_LIFE = 6.0  # months after which a month counts half
@@ -18,7 +20,7 @@ def monthly_demand(order_lines: DataFrame, orders: DataFrame, cylinders: DataFra
     """Order lines per branch, product and month of the order; lines without an order or cylinder drop out."""
     return (order_lines.select("orderid", "serialno")
             .join(orders.select("orderid", "branchid", "orderdate"), "orderid")
-            .join(cylinders.select("serialno", "productid"), "serialno")
+            .join(growing(cylinders.select("serialno", "productid")), "serialno")
             .groupBy("branchid", "productid", F.trunc("orderdate", "month").alias("month"))
             .agg(F.count(F.lit(1)).alias("lines")))
 
@@ -36,6 +38,7 @@ def forecast_demand(demand: DataFrame, branches: DataFrame, products: DataFrame,
     Branches and products are master data, so their grid is small; the order
     lines are counted per pair and month before anything else happens.
     """
+    demand = reliable_checkpoint(demand)  # few rows, which all steps below share
     month = F.lit(as_date(month))
     age = F.months_between(month, "month")
     recent = demand.where((F.col("month") < month) & (age <= HISTORY_MONTHS)).withColumn(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -49,3 +50,9 @@ def assert_same_rows(spark_df, cols, expected, ordered=False, rel=1e-9):
                 assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-6), (g, w)
             else:
                 assert a == b, (g, w)
+
+
+def joins_on(df, column: str) -> set[str]:
+    """The kinds of physical join that ``df`` runs on ``column``."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return set(re.findall(rf"(\w+Join) \[{column}#", plan))

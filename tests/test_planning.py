@@ -11,6 +11,7 @@ from gasket.operators import planning
 from gasket.plans import runs
 from gasket.store import Store
 from tests import brute
+from tests.helpers import joins_on
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
@@ -40,6 +41,11 @@ def test_forecast_ignores_the_month_itself(spark):
     assert run([]) == {k: (0, 0.0) for k in without}
 
 
+def test_cylinders_are_not_sent_whole_to_every_executor(spark, small):
+    s = Store(spark, small)
+    assert joins_on(planning.monthly_demand(s.order_lines, s.cylinder_orders, s.cylinders), "serialno") == {"SortMergeJoin"}
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_refill_due(spark, data_root, scale):
     folder, as_of = str(data_root / scale), runs.CLOSE_DATE
