@@ -169,6 +169,8 @@ def test_one_hot_levels_sorted_and_null_sets_nothing(spark):
     mllib = {r.orderid: r.features.toArray().tolist()
              for r in encoder().fit(rows).transform(rows).select(*KEY, "features").collect()}
     assert got == mllib
+    # The plan does not list the levels, of which there may be millions.
+    assert not encode(rows).schema["features"].metadata
 
 
 def test_exact_quantiles_interpolate_like_pandas(spark):
