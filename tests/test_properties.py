@@ -2,12 +2,13 @@
 
 import random
 
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from gasket import store as st
 from gasket.operators import complaints as cp
 from gasket.operators import loads, warehouse
-from gasket.operators.model import encode, fit, predict, score, split, training_set
+from gasket.operators.model import describe_forest, encode, fit, predict, score, split, training_set
 from gasket.operators.validate import checked, route
 from gasket.sources.landing import feed_files
 from gasket.store import Store
@@ -86,6 +87,17 @@ def test_forest_learns_a_planted_price(spark):
     assert result.r2 > 0.8
 
 
+def test_forest_over_millions_of_features(spark):
+    # Made-up rows: the price depends on one of two features, the other feature differs from row to row.
+    rows = [(i, "S", Vectors.sparse(50_000_000, [i % 2, 1000 + 7919 * i], [1.0, 1.0]), 500.0 + 300 * (i % 2)) for i in range(400)]
+    df = spark.createDataFrame(rows, ["orderid", "serialno", "features", "price"])
+    model = fit(df)
+    assert describe_forest(spark, model, 400).first()[:1] == (100,) and model.features == 50_000_000
+    found = predict(model, df).collect()
+    assert all(500 <= r.prediction <= 800 for r in found)
+    assert score(predict(model, df)).first().r2 > 0.8
+
+
 def test_versioned_table_write_and_append(spark):
     import tempfile
     from gasket.sources.tables import VersionedTable
