@@ -12,6 +12,7 @@ from gasket.operators.model import describe_forest, encode, fit, predict, score,
 from gasket.operators.validate import checked, route
 from gasket.sources.landing import feed_files
 from gasket.store import Store
+from tests.helpers import joins_on
 
 
 def _batch(spark, store_dir, feed):
@@ -185,6 +186,12 @@ def test_one_hot_levels_sorted_and_null_sets_nothing(spark):
     assert not encode(rows).schema["features"].metadata
 
 
+def test_training_rows_join_cylinders_and_customers_by_shuffle(spark, small):
+    from gasket.plans import runs
+    rows = runs.price_training_set(spark, small)
+    assert joins_on(rows, "serialno") == joins_on(rows, "customerid") == {"SortMergeJoin"}
+
+
 def test_exact_quantiles_interpolate_like_pandas(spark):
     from gasket.operators.analytics import exact_quantiles
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "x double")
