@@ -192,6 +192,12 @@ def test_training_rows_join_cylinders_and_customers_by_shuffle(spark, small):
     assert joins_on(rows, "serialno") == joins_on(rows, "customerid") == {"SortMergeJoin"}
 
 
+def test_split_joins_cylinders_and_customers_by_shuffle(spark, small):
+    from gasket.plans import runs
+    sides = runs.price_split(spark, small)
+    assert joins_on(sides, "serialno") == joins_on(sides, "customerid") == {"SortMergeJoin"}
+
+
 def test_exact_quantiles_interpolate_like_pandas(spark):
     from gasket.operators.analytics import exact_quantiles
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "x double")
