@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gasket.operators.keyed import rank_and_total
-from gasket.operators.lookup import bounded
+from gasket.operators.lookup import bounded, growing
 from gasket.operators.warehouse import fact_sales
 
 PLACE = ["region", "province", "city"]
@@ -60,7 +60,7 @@ def price_deviations(order_lines: DataFrame, orders: DataFrame, cylinders: DataF
     """
     lines = (order_lines.select("orderid", "serialno", "price")
              .join(orders.select("orderid", F.trunc("orderdate", "month").alias("month")), "orderid")
-             .join(cylinders.select("serialno", "productid"), "serialno"))
+             .join(growing(cylinders.select("serialno", "productid")), "serialno"))
     difference = (F.col("price") - F.col("usual_price")).cast("decimal(15,3)")
     return (lines.join(usual_prices(lines), ["productid", "month"]).withColumn("difference", difference)
             .where(F.abs("difference") * 100 > F.col("usual_price") * percent)
@@ -103,7 +103,7 @@ def area_revenue_growth(orders: DataFrame, branches: DataFrame, order_lines: Dat
                  .groupBy("customerid").agg(F.max(now.cast("int")).alias("customers"),
                                             F.sum(F.when(now, F.col("revenue"))).alias("revenue"),
                                             F.sum(F.when(~now, F.col("revenue"))).alias("revenue_before")))
-    placed = (customers.join(accounts.select("customerid", "areaid"), "customerid", "left")
+    placed = (customers.join(growing(accounts.select("customerid", "areaid")), "customerid", "left")
               .join(bounded(areas.select("areaid", *PLACE)), "areaid", "left").drop("areaid", "customerid"))
     nobody = orders.sparkSession.range(1).select(F.lit(0).alias("customers"))  # so that there is a total without any sale
 

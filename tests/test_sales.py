@@ -12,6 +12,7 @@ from gasket.operators import custody, keyed, sales
 from gasket.plans import runs
 from gasket.store import Store
 from tests import brute
+from tests.helpers import joins_on
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
@@ -110,3 +111,7 @@ def test_recall_rules(spark):
     assert sorted(tuple(r) for r in custody.locate_recalled(items, lines, orders, trips).collect()) == [
         ("A", 2, "branch", 2, 12, 22, day, 2), ("B", 1, "unknown", None, None, None, None, 0),
         ("a", 1, "customer", 5, 15, 25, day, 0)]
+
+
+def test_price_deviations_join_cylinders_by_shuffle(spark, small):
+    assert joins_on(runs.price_deviations(spark, small), "serialno") == {"SortMergeJoin"}
