@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gasket.functions.dates import as_date, date_key
 from gasket.operators.asof import nearest
-from gasket.operators.lookup import bounded
+from gasket.operators.lookup import bounded, growing
 from gasket.session import reliable_checkpoint
 
 
@@ -137,7 +137,7 @@ def out_daily(cylinders: DataFrame, order_lines: DataFrame, orders: DataFrame, d
     turns = (open_orders(trips(order_lines, orders, deliveries)).withColumn("turn", out - before)
              .where((F.col("turn") != 0) & (F.col("day") <= last)))
     pair = ["productid", "cylindertypeid"]
-    changes = (turns.join(cylinders.select("serialno", *pair), "serialno")
+    changes = (turns.join(growing(cylinders.select("serialno", *pair)), "serialno")
                .groupBy(*pair, F.greatest("day", first).alias("day")).agg(F.sum("turn").alias("turn")))
     grid = cylinders.select(*pair).distinct().withColumn("day", F.explode(F.sequence(first, last)))
     so_far = Window.partitionBy(*pair).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -163,7 +163,7 @@ def audit(orders: DataFrame, order_lines: DataFrame, deliveries: DataFrame, cyli
 
     heads = (orders.select("orderid", "orderdate", "customerid", "branchid", "paymentid", "logisticsid")
              .join(order_lines.select("orderid").distinct().withColumn("has_lines", F.lit(True)), "orderid", "left")
-             .join(known(accounts, "customerid"), "customerid", "left")
+             .join(growing(known(accounts, "customerid")), "customerid", "left")
              .join(bounded(known(branches, "branchid")), "branchid", "left")
              .join(bounded(known(payment_methods, "paymentid")), "paymentid", "left")
              .join(dates, "logisticsid", "left"))
@@ -181,7 +181,7 @@ def audit(orders: DataFrame, order_lines: DataFrame, deliveries: DataFrame, cyli
     lines = (order_lines.select("orderid", "serialno")
              .join(orders.select("orderid", "logisticsid", F.lit(True).alias("has_order")), "orderid", "left")
              .dropDuplicates(["orderid", "serialno"])
-             .join(dates, "logisticsid", "left").join(known(cylinders, "serialno"), "serialno", "left"))
+             .join(dates, "logisticsid", "left").join(growing(known(cylinders, "serialno")), "serialno", "left"))
     lines = reliable_checkpoint(lines.select("orderid", "serialno", "deliverydate", "pickupdate", "has_order", "has_serialno"))
     counted = open_orders(lines).withColumnRenamed("day", "deliverydate")
     own = F.coalesce(picked_up > delivered, delivered.isNotNull()).cast("int")

@@ -8,6 +8,7 @@ import pytest
 from gasket.operators import custody
 from gasket.plans import runs
 from tests import brute
+from tests.helpers import joins_on
 
 DAY = dt.date(2025, 3, 1)
 
@@ -163,3 +164,7 @@ def test_no_range_joins(spark, small):
     for run in (runs.complaint_delivery_trace, runs.branch_stock_turnover, runs.cylinders_out_daily, runs.operational_audit):
         text = plan(run(spark, small))
         assert "NestedLoop" not in text and "Cartesian" not in text and "EvalPython" not in text
+
+
+def test_audit_joins_customers_by_shuffle(spark, small):
+    assert joins_on(runs.operational_audit(spark, small), "customerid") == {"SortMergeJoin"}
