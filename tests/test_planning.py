@@ -63,3 +63,11 @@ def test_refill_due(spark, data_root, scale):
                 expected.append((a["customerid"], a["customername"], a["salespersonid"], dates[-1], usual, over))
     found = [tuple(r) for r in runs.refill_due(spark, folder).collect()]
     assert sorted(found) == sorted(expected) and expected
+
+
+def test_predicted_prices_of_held_out_lines(spark, small):
+    lines = {(r.orderid, r.serialno) for r in runs.price_split(spark, small).where("side = 'test'").collect()}
+    prices = [r.price for r in runs.price_training_set(spark, small).collect()]
+    found = runs.price_forest_predict(spark, small).collect()
+    assert {(r.orderid, r.serialno) for r in found} == lines and len(found) == len(lines) > 0
+    assert all(min(prices) <= r.prediction <= max(prices) for r in found)
