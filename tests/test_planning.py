@@ -71,3 +71,9 @@ def test_predicted_prices_of_held_out_lines(spark, small):
     found = runs.price_forest_predict(spark, small).collect()
     assert {(r.orderid, r.serialno) for r in found} == lines and len(found) == len(lines) > 0
     assert all(min(prices) <= r.prediction <= max(prices) for r in found)
+
+
+def test_price_forest_explains_most_of_the_price(spark, medium):
+    result = runs.price_forest_score(spark, medium).first()
+    assert result.r2 >= 0.7
+    assert result.n_test == runs.price_split(spark, medium).where("side = 'test'").count()
