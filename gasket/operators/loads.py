@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from gasket.functions.dates import strict_date
 from gasket.functions.text import price_decimal
 from gasket.operators.keyed import assign_ids, pick
+from gasket.operators.lookup import growing
 from gasket.operators.resolve import resolve_customers, resolve_logistics, resolve_orders
 
 FILE_ORDER = ["file_name", "object_key"]
@@ -116,7 +117,7 @@ def load_orders(orders: DataFrame, batch: DataFrame, branches: DataFrame, accoun
     """
     resolved = resolve_orders(batch, branches, accounts, payment_methods)
     serials = (batch.where(~F.col("corrupt")).select("object_key", F.explode(F.map_keys("prices")).alias("serialno")))
-    unknown = (serials.join(cylinders.select("serialno"), "serialno", "left_anti")
+    unknown = (serials.join(growing(cylinders.select("serialno")), "serialno", "left_anti")
                .select("object_key").distinct().withColumn("_unknown_serial", F.lit(True)))
     resolved = resolved.join(unknown, "object_key", "left")
     reason = (F.when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))

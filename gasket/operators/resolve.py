@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gasket.functions.dates import strict_date
 from gasket.functions.text import integer_text
-from gasket.operators.lookup import bounded
+from gasket.operators.lookup import bounded, growing
 
 
 def resolve_customers(customers: DataFrame, areas: DataFrame, salespeople: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def resolve_orders(orders: DataFrame, branches: DataFrame, accounts: DataFrame,
     """Adds ``branchid``, ``customerid`` and ``paymentid``; NULL on a miss."""
     br = bounded(branches.select(F.col("branchname").alias("BranchName"), "branchid"))
     pay = bounded(payment_methods.select(F.col("paymenttype").alias("PaymentType"), "paymentid"))
-    cust = accounts.select(F.col("customername").alias("OrderName"), "customerid")
+    cust = growing(accounts.select(F.col("customername").alias("OrderName"), "customerid"))
     return (orders.join(br, "BranchName", "left").join(pay, "PaymentType", "left")
             .join(cust, "OrderName", "left"))
 

@@ -78,3 +78,14 @@ def test_given_tables(spark, medium, tmp_path):
     given, now = Store(spark, medium), Store(spark, medium, str(tmp_path))
     new = runs.order_load(spark, medium).count()
     assert now.cylinder_orders.count() == given.cylinder_orders.count() + new + outcomes["recovered"]
+
+
+def test_customer_names_are_looked_up_by_shuffle(spark, small):
+    from gasket import store as st
+    from gasket.operators.resolve import resolve_orders
+    from gasket.store import Store
+    from tests.helpers import joins_on
+    forms = spark.createDataFrame([("B", "Ana", "Cash")], "BranchName string, OrderName string, PaymentType string")  # made up
+    s = Store(spark, small)
+    found = resolve_orders(forms, s.table(st.BRANCHES), s.table(st.ACCOUNTS), s.table(st.PAYMENT_METHODS))
+    assert joins_on(found, "OrderName") == {"SortMergeJoin"}
