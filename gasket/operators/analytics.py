@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gasket.operators.lookup import bounded
+from gasket.operators.lookup import bounded, growing
 from gasket.operators.warehouse import SALES_KEYS
 
 QUARTILES = [0.25, 0.5, 0.75]
@@ -149,7 +149,7 @@ def overdue_cylinders(order_lines: DataFrame, orders: DataFrame, deliveries: Dat
     per = (lines.groupBy("customerid")
            .agg(F.count_distinct("serialno").alias("open_cylinders"),F.min("deliverydate").alias("oldest_delivery")))
     per = per.withColumn("max_days_out", F.datediff(F.lit(day), F.col("oldest_delivery")))
-    cust = accounts.select("customerid", "customername")
+    cust = growing(accounts.select("customerid", "customername"))
     return (per.join(cust, "customerid", "left")
             .select("customerid", "customername", "open_cylinders", "oldest_delivery", "max_days_out")
             .orderBy(F.col("open_cylinders").desc(), F.col("customerid")))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gasket.functions.dates import as_date, date_key, key_of
-from gasket.operators.lookup import bounded
+from gasket.operators.lookup import bounded, growing
 
 SALES_KEYS = ["dateid", "customerid", "branchid", "paymentid", "areaid", "productid", "cylindertypeid"]
 SALES_COLUMNS = SALES_KEYS + ["quantity", "revenue"]
@@ -93,7 +93,7 @@ def _order_lines(order_lines: DataFrame, orders: DataFrame, cylinders: DataFrame
     """Lines with their order and cylinder; lines missing either drop out."""
     lines = order_lines.select("orderid", "serialno", "price")
     heads = orders.select("orderid", "orderdate", "customerid", "branchid", "paymentid", "logisticsid")
-    cyl = cylinders.select("serialno", "productid", "cylindertypeid")
+    cyl = growing(cylinders.select("serialno", "productid", "cylindertypeid"))
     return lines.join(heads, "orderid").join(cyl, "serialno")
 
 
