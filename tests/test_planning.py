@@ -77,3 +77,10 @@ def test_price_forest_explains_most_of_the_price(spark, medium):
     result = runs.price_forest_score(spark, medium).first()
     assert result.r2 >= 0.7
     assert result.n_test == runs.price_split(spark, medium).where("side = 'test'").count()
+
+
+def test_price_features_need_no_python_workers(spark, small):
+    features = runs.price_one_hot(spark, small)
+    held_out = runs.price_forest_predict(spark, small)
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (features, held_out)]
+    assert ["BatchEvalPython" in plan for plan in plans] == [False, False]
