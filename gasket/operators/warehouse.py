@@ -89,22 +89,35 @@ def exact_money_sum(col: str) -> F.Column:
     return (cents.cast("decimal(22,0)") / 100).cast("decimal(22,2)")
 
 
-def _order_lines(order_lines: DataFrame, orders: DataFrame, cylinders: DataFrame) -> DataFrame:
-    """Lines with their order and cylinder; lines missing either drop out."""
+def lines_with_orders(order_lines: DataFrame, orders: DataFrame, cylinders: DataFrame,
+                      all_orders: bool = False) -> DataFrame:
+    """Lines with their order and cylinder, which both facts start from; lines missing either drop out.
+
+    Lines meet their orders first, since a month's orders leave few of them.
+    With ``all_orders`` they meet their cylinders first, while they are
+    narrow, and go on without the serial number.
+    """
     lines = order_lines.select("orderid", "serialno", "price")
     heads = orders.select("orderid", "orderdate", "customerid", "branchid", "paymentid", "logisticsid")
     cyl = growing(cylinders.select("serialno", "productid", "cylindertypeid"))
-    return lines.join(heads, "orderid").join(cyl, "serialno")
+    if all_orders:
+        return lines.join(cyl, "serialno").drop("serialno").join(heads, "orderid")
+    return lines.join(heads, "orderid").join(cyl, "serialno").drop("serialno")
 
 
 def fact_sales(orders: DataFrame, branches: DataFrame, order_lines: DataFrame,
                cylinders: DataFrame) -> DataFrame:
     """Lines counted and revenue summed per date, customer, branch, payment,
     branch area, product and cylinder type."""
+    return sales_of(lines_with_orders(order_lines, orders, cylinders), branches)
+
+
+def sales_of(lines: DataFrame, branches: DataFrame) -> DataFrame:
+    """The sales fact of :func:`lines_with_orders`."""
     br = bounded(branches.select("branchid", "areaid"))
-    lines = _order_lines(order_lines, orders, cylinders).join(br, "branchid")
-    return (lines.groupBy(date_key("orderdate").alias("dateid"), "customerid", "branchid", "paymentid",
-                          "areaid", "productid", "cylindertypeid")
+    return (lines.join(br, "branchid")
+            .groupBy(date_key("orderdate").alias("dateid"), "customerid", "branchid", "paymentid",
+                     "areaid", "productid", "cylindertypeid")
             .agg(F.count(F.lit(1)).alias("quantity"), exact_money_sum("price").alias("revenue")))
 
 
@@ -125,11 +138,16 @@ def fact_logistics(orders: DataFrame, order_lines: DataFrame, cylinders: DataFra
     Only a delivery or pickup dated the same day as the order counts; a NULL
     driver is a group of its own.
     """
+    return logistics_of(lines_with_orders(order_lines, orders, cylinders), deliveries, branches)
+
+
+def logistics_of(lines: DataFrame, deliveries: DataFrame, branches: DataFrame) -> DataFrame:
+    """The logistics fact of :func:`lines_with_orders`."""
     br = bounded(branches.select("branchid", "areaid"))
     trips = deliveries.select("logisticsid", "driverid", "deliverydate", "pickupdate")
-    lines = (_order_lines(order_lines, orders, cylinders).join(trips, "logisticsid").join(br, "branchid"))
-    return (lines.groupBy(date_key("orderdate").alias("dateid"), "customerid", "areaid", "productid",
-                          "cylindertypeid", "driverid")
+    return (lines.join(trips, "logisticsid").join(br, "branchid")
+            .groupBy(date_key("orderdate").alias("dateid"), "customerid", "areaid", "productid",
+                     "cylindertypeid", "driverid")
             .agg(F.count_if(F.col("deliverydate") == F.col("orderdate")).alias("deliveryquantity"),
                  F.count_if(F.col("pickupdate") == F.col("orderdate")).alias("pickupquantity")))
 

@@ -21,7 +21,7 @@ from gasket.operators.recovery import mend_orders
 from gasket.operators.resolve import resolve_orders
 from gasket.operators.settlement import FEEDS, SettledFiles, records_of, settlement
 from gasket.operators.validate import checked
-from gasket.session import reliable_checkpoint
+from gasket.session import reliable_checkpoint, scratch_dir
 from gasket.sources import extracts
 from gasket.sources.landing import FEEDS as FEED_FOLDERS
 from gasket.sources.landing import feed_files, file_name, read_landing_dir
@@ -206,10 +206,13 @@ def build_warehouse(spark: SparkSession, store: Store, warehouse_dir: str, as_of
     built = VersionedTable(spark, f"{root}/loads_built")
     loads_done, months = changes_since(store, built)
     orders = warehouse.in_months(store.table(st.ORDERS), "orderdate", months)
-    rest = store.table(st.ORDER_LINES), store.table(st.CYLINDERS)
-    publish("salesfacttable", warehouse.fact_sales(orders, store.table(st.BRANCHES), *rest), months)
-    publish("logisticsfacttable", warehouse.fact_logistics(orders, *rest, store.table(st.DELIVERIES),
-                                                           store.table(st.BRANCHES)), months)
+    # Both facts start from the same joins, so these run once; the result is far smaller than what they shuffle.
+    joined = scratch_dir(spark, "lines")
+    warehouse.lines_with_orders(store.table(st.ORDER_LINES), orders, store.table(st.CYLINDERS), months is None) \
+        .drop("orderid").write.option("compression", "zstd").parquet(joined)
+    lines = spark.read.parquet(joined)
+    publish("salesfacttable", warehouse.sales_of(lines, store.table(st.BRANCHES)), months)
+    publish("logisticsfacttable", warehouse.logistics_of(lines, store.table(st.DELIVERIES), store.table(st.BRANCHES)), months)
     built.append(spark.createDataFrame([(load,) for load in loads_done], "load string"))
 
     snapshots = VersionedTable(spark, f"{root}/inventoryfacttable")

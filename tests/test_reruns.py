@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from gasket.operators import warehouse
 from gasket.operators.analytics import exact_quantiles
 from gasket.plans import catalog, jobs, runs
 from gasket.sources.tables import VersionedTable
@@ -24,6 +25,17 @@ def test_second_operational_load_adds_nothing_and_feeds_the_warehouse(spark, sma
     assert {r.table_name for r in catalog.census(tables).select("table_name").distinct().collect()} == set(rows)
 
 
+def test_both_facts_are_built_from_one_join(spark, small, tmp_path, monkeypatch):
+    joins, join = [], warehouse.lines_with_orders
+    monkeypatch.setattr(warehouse, "lines_with_orders", lambda *args: joins.append(args) or join(*args))
+    jobs.build_warehouse(spark, Store(spark, small), str(tmp_path), "2026-01-15")
+    assert len(joins) == 1
+    facts = jobs.warehouse_facts(spark, str(tmp_path))
+    for fact, expected in (("sales", runs.fact_sales(spark, small)), ("logistics", runs.fact_logistics(spark, small))):
+        found = facts[fact].select(*expected.columns)
+        assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+
+
 def test_complaint_loads_repeat_without_effect(spark, small, tmp_path):
     a, b = (runs.complaint_load(spark, small, str(tmp_path / "one")).count() for _ in range(2))
     assert a == b > 0
