@@ -160,13 +160,11 @@ def cylinder_status(cylinders: DataFrame, order_lines: DataFrame, orders: DataFr
     dates; otherwise a delivered and picked-up one makes it ``Available``;
     otherwise the stored status stays.  Returns all cylinder columns.
     """
-    trips = (order_lines.select("orderid", "serialno")
-             .join(orders.select("orderid", "logisticsid"), "orderid")
-             .join(deliveries.select("logisticsid", "deliverydate", "pickupdate"), "logisticsid"))
-    delivered = F.col("deliverydate").isNotNull()
-    per_serial = (trips.groupBy("serialno")
-                  .agg(F.bool_or(delivered & F.col("pickupdate").isNull()).alias("_out"),
-                       F.bool_or(delivered & F.col("pickupdate").isNotNull()).alias("_back")))
+    # Only delivered orders count, and of their dates only whether the pickup is known.
+    trips = deliveries.where("deliverydate is not null").select("logisticsid", F.col("pickupdate").isNotNull().alias("_back"))
+    delivered = orders.select("orderid", "logisticsid").join(trips, "logisticsid").drop("logisticsid")
+    per_serial = (order_lines.select("orderid", "serialno").join(delivered, "orderid").groupBy("serialno")
+                  .agg(F.bool_or(~F.col("_back")).alias("_out"), F.bool_or("_back").alias("_back")))
     joined = cylinders.join(per_serial, "serialno", "left")
     status = (F.when(F.col("_out"), F.lit(UNAVAILABLE))
               .when(F.col("_back"), F.lit(AVAILABLE))

@@ -72,3 +72,7 @@ def test_landing_files_are_read_once_and_by_folder(spark, small):
 def test_scan_reads_only_needed_columns(spark, small):
     text = plan(runs.fact_inventory(spark, small, publish=False))
     assert "ReadSchema: struct<productid:bigint,cylindertypeid:bigint,cylinderstatus:string>" in text
+
+
+def test_cylinder_status_moves_delivered_orders_only(spark, small):
+    assert "IsNotNull(deliverydate)" in plan(_computed(spark, small, "cylinder_status"))
