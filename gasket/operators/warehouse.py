@@ -112,12 +112,20 @@ def fact_sales(orders: DataFrame, branches: DataFrame, order_lines: DataFrame,
     return sales_of(lines_with_orders(order_lines, orders, cylinders), branches)
 
 
-def sales_of(lines: DataFrame, branches: DataFrame) -> DataFrame:
-    """The sales fact of :func:`lines_with_orders`."""
+def in_date_order(lines: DataFrame) -> DataFrame:
+    """Lines with ``dateid`` dealt to tasks by ranges of days, for a fact that is written by month.
+
+    Grouping by day and customer then needs no further shuffle, nor does
+    bringing a month's rows together for its files.
+    """
+    return lines.repartitionByRange("dateid", "customerid")
+
+
+def sales_of(lines: DataFrame, branches: DataFrame, by_month: bool = False) -> DataFrame:
+    """The sales fact of :func:`lines_with_orders`; :func:`in_date_order` if it is to be written ``by_month``."""
     br = bounded(branches.select("branchid", "areaid"))
-    return (lines.join(br, "branchid")
-            .groupBy(date_key("orderdate").alias("dateid"), "customerid", "branchid", "paymentid",
-                     "areaid", "productid", "cylindertypeid")
+    rows = lines.join(br, "branchid").select(date_key("orderdate").alias("dateid"), *SALES_KEYS[1:], "price")
+    return ((in_date_order(rows) if by_month else rows).groupBy(*SALES_KEYS)
             .agg(F.count(F.lit(1)).alias("quantity"), exact_money_sum("price").alias("revenue")))
 
 
@@ -141,15 +149,15 @@ def fact_logistics(orders: DataFrame, order_lines: DataFrame, cylinders: DataFra
     return logistics_of(lines_with_orders(order_lines, orders, cylinders), deliveries, branches)
 
 
-def logistics_of(lines: DataFrame, deliveries: DataFrame, branches: DataFrame) -> DataFrame:
-    """The logistics fact of :func:`lines_with_orders`."""
+def logistics_of(lines: DataFrame, deliveries: DataFrame, branches: DataFrame, by_month: bool = False) -> DataFrame:
+    """The logistics fact of :func:`lines_with_orders`; :func:`in_date_order` if it is to be written ``by_month``."""
     br = bounded(branches.select("branchid", "areaid"))
     trips = deliveries.select("logisticsid", "driverid", "deliverydate", "pickupdate")
-    return (lines.join(trips, "logisticsid").join(br, "branchid")
-            .groupBy(date_key("orderdate").alias("dateid"), "customerid", "areaid", "productid",
-                     "cylindertypeid", "driverid")
-            .agg(F.count_if(F.col("deliverydate") == F.col("orderdate")).alias("deliveryquantity"),
-                 F.count_if(F.col("pickupdate") == F.col("orderdate")).alias("pickupquantity")))
+    rows = lines.join(trips, "logisticsid").join(br, "branchid").select(
+        date_key("orderdate").alias("dateid"), *LOGISTICS_KEYS[1:],
+        (F.col("deliverydate") == F.col("orderdate")).alias("delivered"), (F.col("pickupdate") == F.col("orderdate")).alias("returned"))
+    return ((in_date_order(rows) if by_month else rows).groupBy(*LOGISTICS_KEYS)
+            .agg(F.count_if("delivered").alias("deliveryquantity"), F.count_if("returned").alias("pickupquantity")))
 
 
 def cylinder_status(cylinders: DataFrame, order_lines: DataFrame, orders: DataFrame,

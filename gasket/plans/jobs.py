@@ -196,11 +196,11 @@ def build_warehouse(spark: SparkSession, store: Store, warehouse_dir: str, as_of
         table.write(df)
         written.append((name, "dimension", table.read().count()))
 
-    def publish(name: str, fresh: DataFrame, months: list[dt.date] | None) -> None:
+    def publish(name: str, fresh: DataFrame, months: list[dt.date] | None, gathered: bool = False) -> None:
         table = VersionedTable(spark, f"{root}/{name}")
         if months is None or months:
             table.replace_parts(fresh.withColumn("month", (F.col("dateid") / 100).cast("int")), "month",
-                                None if months is None else [m.year * 100 + m.month for m in months])
+                                None if months is None else [m.year * 100 + m.month for m in months], gathered)
         written.append((name, "fact", table.read().count()))
 
     built = VersionedTable(spark, f"{root}/loads_built")
@@ -211,8 +211,9 @@ def build_warehouse(spark: SparkSession, store: Store, warehouse_dir: str, as_of
     warehouse.lines_with_orders(store.table(st.ORDER_LINES), orders, store.table(st.CYLINDERS), months is None) \
         .drop("orderid").write.option("compression", "zstd").parquet(joined)
     lines = spark.read.parquet(joined)
-    publish("salesfacttable", warehouse.sales_of(lines, store.table(st.BRANCHES)), months)
-    publish("logisticsfacttable", warehouse.logistics_of(lines, store.table(st.DELIVERIES), store.table(st.BRANCHES)), months)
+    branches = store.table(st.BRANCHES)
+    publish("salesfacttable", warehouse.sales_of(lines, branches, by_month=True), months, gathered=True)
+    publish("logisticsfacttable", warehouse.logistics_of(lines, store.table(st.DELIVERIES), branches, by_month=True), months, gathered=True)
     built.append(spark.createDataFrame([(load,) for load in loads_done], "load string"))
 
     snapshots = VersionedTable(spark, f"{root}/inventoryfacttable")

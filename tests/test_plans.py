@@ -3,6 +3,7 @@ windows over row data, and filters and column pruning at the Parquet scans."""
 
 import contextlib
 import io
+from collections import Counter
 
 import pytest
 
@@ -11,6 +12,7 @@ from gasket.operators import loads, warehouse
 from gasket.operators.validate import checked, validate
 from gasket.plans import runs
 from gasket.sources.landing import feed_files
+from gasket.sources.tables import VersionedTable
 from gasket.store import Store
 
 
@@ -76,3 +78,18 @@ def test_scan_reads_only_needed_columns(spark, small):
 
 def test_cylinder_status_moves_delivered_orders_only(spark, small):
     assert "IsNotNull(deliverydate)" in plan(_computed(spark, small, "cylinder_status"))
+
+
+def test_facts_are_shuffled_once_to_be_grouped_and_written_by_month(spark, small, tmp_path, monkeypatch):
+    plans, write = {}, VersionedTable.replace_parts
+
+    def noted(table, df, *args):
+        plans[table.root.rsplit("/", 1)[1]] = plan(df)
+        return write(table, df, *args)
+
+    monkeypatch.setattr(VersionedTable, "replace_parts", noted)
+    runs.job_warehouse_build(spark, small, warehouse_dir=str(tmp_path))
+    for name, fact in (("salesfacttable", runs.fact_sales), ("logisticsfacttable", runs.fact_logistics)):
+        assert "rangepartitioning(dateid" in plans[name] and "hashpartitioning(dateid" not in plans[name]
+        published = VersionedTable(spark, f"{tmp_path}/{name}").read()
+        assert Counter(published.collect()) == Counter(fact(spark, small).select(*published.columns).collect())
