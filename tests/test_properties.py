@@ -198,6 +198,11 @@ def test_split_joins_cylinders_and_customers_by_shuffle(spark, small):
     assert joins_on(sides, "serialno") == joins_on(sides, "customerid") == {"SortMergeJoin"}
 
 
+def test_lines_of_all_time_are_not_sorted_for_one_month(spark, small):
+    from gasket.plans import runs
+    assert joins_on(runs.price_split(spark, small), "orderid") == {"ShuffledHashJoin"}
+
+
 def test_exact_quantiles_interpolate_like_pandas(spark):
     from gasket.operators.analytics import exact_quantiles
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "x double")
