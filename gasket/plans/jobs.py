@@ -380,14 +380,31 @@ def export_months(facts: dict[str, DataFrame], root: str, wanted: list[tuple[str
         list(pool.map(export, wanted))
 
 
+def differences(rows: DataFrame, part: str, columns: list[str]) -> DataFrame:
+    """The parts whose ``published`` and ``current`` rows are not the same multiset, by sums of two 64-bit hashes.
+
+    Hashes pass over NULLs, so which columns are NULL is hashed as well.  They
+    are summed in halves, which no number of rows that a part holds overflows.
+    """
+    nulls = [F.col(c).isNull() for c in columns]
+    hashes = [F.xxhash64(F.lit(seed), *columns, *nulls) for seed in (1, 2)]
+    halves = [half for h in hashes for half in (h.bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(h, 32))]
+    sign = F.when(F.col("published").isNotNull(), 1).otherwise(-1)
+    sums = [F.sum(sign * half).alias(f"_{i}") for i, half in enumerate([F.lit(1), *halves])]
+    differs = reduce(lambda a, b: a | b, [F.col(f"_{i}") != 0 for i in range(len(sums))])
+    return rows.groupBy(part).agg(*sums).where(differs).select(part)
+
+
 def restate_gold(spark: SparkSession, facts: dict[str, DataFrame], root: str, as_of: dt.date | str | None) -> DataFrame:
     """Correct the published sales and logistics extracts of the months before ``as_of``.
 
-    Late orders and deliveries change months that are already published.  All
-    extracts of a fact are compared with its current rows in one pass, as
-    multisets; only those that differ are written again.  Returns one row for
-    each of them: ``fact, file_name``, the published rows that no longer hold
-    (``removed_rows``) and the current rows that were missing (``added_rows``).
+    Late orders and deliveries change months that are already published.  A
+    digest of each extract and of its month's current rows, taken where the
+    rows lie, shows which ones differ.  Only their rows are moved to be
+    compared as multisets, and only they are written again.  Returns one row
+    for each of them: ``fact, file_name``, the published rows that no longer
+    hold (``removed_rows``) and the current rows that were missing
+    (``added_rows``).
     """
     this_month = key_of(as_date(as_of).replace(day=1))
     found = []
@@ -396,9 +413,11 @@ def restate_gold(spark: SparkSession, facts: dict[str, DataFrame], root: str, as
         day = F.to_date(F.col("dateid").cast("string"), "yyyyMMdd")
         name = F.concat(F.lit(extracts.GOLD_DATASETS[fact] + "_"), F.date_format(day, "MMMM_yyyy"))
         current = facts[fact].where(F.col("dateid") < this_month).select(name.alias("file_name"), *columns)
-        counted = (extracts.read_all_gold(spark, root, fact).withColumn("published", F.lit(1))
-                   .unionByName(current.withColumn("current", F.lit(1)), allowMissingColumns=True)
-                   .groupBy("file_name", *columns).agg(F.count("published").alias("published"), F.count("current").alias("current")))
+        rows = (extracts.read_all_gold(spark, root, fact).withColumn("published", F.lit(1))
+                .unionByName(current.withColumn("current", F.lit(1)), allowMissingColumns=True))
+        differing = [r.file_name for r in differences(rows, "file_name", columns).collect()]  # at most one row a month
+        counted = (rows.where(F.col("file_name").isin(differing)).groupBy("file_name", *columns)
+                   .agg(F.count("published").alias("published"), F.count("current").alias("current")))
         changed = (counted.where("published <> current").groupBy("file_name")
                    .agg(F.sum(F.when(F.col("current") == 0, F.col("published")).otherwise(0)).alias("removed_rows"),
                         F.sum(F.when(F.col("published") == 0, F.col("current")).otherwise(0)).alias("added_rows"),

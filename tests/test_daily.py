@@ -74,6 +74,15 @@ def test_daily_refresh_and_restatement(spark, small, tmp_path):
     assert sorted(tuple(r) for r in late) == [("logistics", "LogisticsFactTable_May_2023", 0, 1), ("sales", "SalesFactTable_May_2023", 0, 1)]
 
 
+def test_digests_tell_which_extracts_differ(spark):
+    # Made-up published and current rows: the same in another order, one repeated, a NULL in another place, sums alike.
+    published = [("same", 1, None), ("same", 2, 3), ("twice", 1, 1), ("null", None, 5), ("sum", 1, 4), ("sum", 2, 3), ("gone", 1, 1)]
+    current = [("same", 2, 3), ("same", 1, None), ("twice", 1, 1), ("twice", 1, 1), ("null", 5, None), ("sum", 1, 3), ("sum", 2, 4)]
+    rows = spark.createDataFrame([(*r, 1, None) for r in published] + [(*r, None, 1) for r in current],
+                                 "file_name string, a long, b long, published int, current int")
+    assert {r.file_name for r in jobs.differences(rows, "file_name", ["a", "b"]).collect()} == {"twice", "null", "sum", "gone"}
+
+
 def test_calendar_covers_every_order_and_the_run_date(spark, small):
     days = [r.date for r in runs.dim_date(spark, small).orderBy("date").collect()]
     first = Store(spark, small).table("cylinder_orders").selectExpr("min(orderdate)").first()[0]
