@@ -2,12 +2,14 @@
 
 import random
 
+import pyarrow as pa
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from gasket import store as st
 from gasket.operators import complaints as cp
 from gasket.operators import loads, warehouse
+from gasket.operators.forest import Forest
 from gasket.operators.model import describe_forest, encode, fit, predict, score, split, training_set
 from gasket.operators.validate import checked, route
 from gasket.sources.landing import feed_files
@@ -99,6 +101,15 @@ def test_forest_over_millions_of_features(spark):
     assert score(predict(model, df)).first().r2 > 0.8
 
 
+def test_forest_sums_weigh_the_drawn_rows():
+    # Made-up rows of one price: whatever is drawn, a sum of prices is that price times the weight.
+    rows = pa.RecordBatch.from_pydict({"ones": pa.array([[0, 2], [1], []], pa.list_(pa.int64())), "price": [3.0] * 3, "row": [11, 12, 13]})
+    forest = Forest(trees=40, depth=2, features=3, seed=1)
+    for level in (-1, 0):
+        found = [r for batch in forest.sums(iter([rows]), level) for r in batch.to_pylist()]
+        assert found and all(r["total"] == 3 * r["weight"] > 0 and r["node"] % 7 == 0 for r in found)
+
+
 def test_versioned_table_write_and_append(spark):
     import tempfile
     from gasket.sources.tables import VersionedTable
